@@ -86,8 +86,11 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], keys: Sequence[Colu
     """
     group_keys = [F.col(g).asc_nulls_first() for g in groups]
     ranked = global_rank(df, group_keys + list(keys), num_partitions, position="_global")
-    starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"))
-    return (ranked.join(starts, [ranked[g].eqNullSafe(starts[g]) for g in groups])
+    renamed = [f"_g{i}" for i in range(len(groups))]
+    starts = ranked.groupBy(*[F.col(g).alias(r) for g, r in zip(groups, renamed)]).agg(
+        F.min("_global").alias("_start"))
+    cond = [ranked[g].eqNullSafe(starts[r]) for g, r in zip(groups, renamed)]
+    return (ranked.join(starts, cond)
             .select(*[ranked[c] for c in df.columns],
                     (F.col("_global") - F.col("_start") + 1).alias(position)))
 
@@ -139,19 +142,15 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[Column], num_partition
                  position: str | None = None, mode: str = "overwrite") -> str:
     """Write part files that are in total order when read in part-name order.
 
-    Each part holds one key range, sorted. With ``position`` set, the written rows are
-    read back and numbered (see :func:`read_sorted`) and that numbered table is written
-    to ``path`` instead; the sorted parts stay under ``path/_parts``.
+    Each part holds one key range, sorted. With ``position`` set, every row also
+    carries its 1-based place in the total order (see :func:`global_rank`).
     """
-    sorted_df = global_sort(df, keys, num_partitions)
     if position is None:
-        sorted_df.write.mode(mode).parquet(path)
-        return path
-    parts = f"{path.rstrip('/')}/_parts"
-    sorted_df.write.mode(mode).parquet(parts)
-    numbered = read_sorted(df.sparkSession, parts, position)
-    numbered.write.mode(mode).parquet(f"{path.rstrip('/')}/numbered")
-    return f"{path.rstrip('/')}/numbered"
+        out = global_sort(df, keys, num_partitions)
+    else:
+        out = global_rank(df, keys, num_partitions, position)
+    out.write.mode(mode).parquet(path)
+    return path
 
 
 def read_sorted(spark: SparkSession, path: str, position: str = "position") -> DataFrame:

@@ -20,8 +20,8 @@ from sparkmine.sources import schemas
 from sparkmine.sources.io import read_named, read_table, write_table
 
 # Parameters of the example searches run by the named queries.
-BOOLEAN_ALL_OF = ("taethpasel", "vinostrosren")
-BOOLEAN_NONE_OF = ("tumka",)
+BOOLEAN_ALL_OF = ("taethpasel", "saeth")
+BOOLEAN_NONE_OF = ("hilostjoix",)
 PHRASE = "taethpasel tumka"
 SEARCH_QUERY = "rosvin tumka pavoros"
 INDEX_PARTS = 8
