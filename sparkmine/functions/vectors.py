@@ -50,7 +50,9 @@ def _elems(v: str | Column | Sequence[float], dim: int) -> list[Column]:
     if isinstance(v, (list, tuple)):
         return [F.lit(float(x)) for x in v]
     c = col_of(v)
-    return [c.getItem(i) for i in range(dim)]
+    # get() returns NULL out of bounds instead of raising, which keeps the generated
+    # code small; callers validate dimensions beforehand.
+    return [F.get(c, F.lit(i)) for i in range(dim)]
 
 
 def _sum(terms: list[Column]) -> Column:
