@@ -230,3 +230,56 @@ def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(tokens(spark, data_dir), "term", support=0.01, error=0.001)
+
+
+# ---- incremental index maintenance ---------------------------------------------
+
+MERGE_CUTOFF = "2026-04-01 00:00:00"
+
+
+def index_with_keys(corpus_rows: DataFrame, index_path: str, keys_path: str) -> tuple[str, str]:
+    """Build an index over ``corpus_rows`` and write it with the set of line keys it
+    counted, so later batches can skip lines already indexed."""
+    lines_df = ln.distinct_lines(corpus_rows)
+    tx.inverted_index(tx.term_frequency(tx.tokenize(lines_df))).write.mode("overwrite").parquet(index_path)
+    lines_df.select(*ln.LINE_KEY).write.mode("overwrite").parquet(keys_path)
+    return index_path, keys_path
+
+
+def merge_new_lines(spark: SparkSession, index_path: str, keys_path: str, batch: DataFrame,
+                    out_index_path: str, out_keys_path: str) -> tuple[str, str]:
+    """Upsert a batch of arriving lines into a written index, writing a new version.
+
+    Lines whose key was already indexed are skipped, however often they are
+    re-delivered. Only terms of the new lines are rebuilt (old postings plus new
+    counts); every other term keeps its row unchanged. Running the same batch again
+    finds no new lines and writes an identical index.
+    """
+    old_index = spark.read.parquet(index_path)
+    seen = spark.read.parquet(keys_path)
+    fresh = ln.distinct_lines(batch).join(seen, ln.LINE_KEY, "left_anti")
+    delta = tx.term_frequency(tx.tokenize(fresh))
+    changed = delta.select("term").distinct()
+    old_postings = (old_index.join(changed, "term", "left_semi")
+                    .select("term", F.explode("postings").alias("p"))
+                    .select("term", F.col("p.file_name").alias("file_name"), F.col("p.tf").alias("tf")))
+    merged_tf = (old_postings.unionByName(delta.select("term", "file_name", F.col("tf").cast("long")))
+                 .groupBy("term", "file_name").agg(F.sum("tf").cast("long").alias("tf")))
+    rebuilt = tx.inverted_index(merged_tf)
+    kept = old_index.join(changed, "term", "left_anti")
+    kept.unionByName(rebuilt).write.mode("overwrite").parquet(out_index_path)
+    seen.unionByName(fresh.select(*ln.LINE_KEY)).write.mode("overwrite").parquet(out_keys_path)
+    return out_index_path, out_keys_path
+
+
+def inverted_index_merge_new_lines(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """Index the lines that arrived before ``cutoff``, merge the later ones in, then
+    merge the same batch once more; the final index equals a full rebuild."""
+    out = run_dir(spark, "index-merge")
+    c = corpus(spark, data_dir)
+    at = F.lit(cutoff).cast("timestamp")
+    idx, keys = index_with_keys(c.filter(F.col("ingested_at") < at), f"{out}/v0/index", f"{out}/v0/keys")
+    batch = c.filter(F.col("ingested_at") >= at)
+    idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v1/index", f"{out}/v1/keys")
+    idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v2/index", f"{out}/v2/keys")
+    return read_back(spark, idx)
