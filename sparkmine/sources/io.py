@@ -15,13 +15,16 @@ from sparkmine.sources import schemas
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | None = None, sep: str = ",",
+               schema: T.StructType | str | None = None, sep: str = ",",
                header: bool = False) -> DataFrame:
     """Read Parquet or delimited files into typed rows.
 
-    Delimited input needs a schema; malformed lines are kept with their raw text in
-    ``_corrupt_record`` instead of failing the job.
+    ``schema`` is a ``StructType`` or a DDL string. Delimited input needs one;
+    malformed lines are kept with their raw text in ``_corrupt_record`` instead of
+    failing the job.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     if fmt == "parquet":
         reader = spark.read
         if schema is not None:
@@ -53,7 +56,7 @@ def read_text(spark: SparkSession, path: str, whole_file: bool = True) -> DataFr
     The id is the file path. Per-line rows also carry ``line_no`` (1-based) when the
     whole file is read and split by Spark, which keeps line order exact.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text")))
     if whole_file:
         return raw
