@@ -19,11 +19,24 @@ CHUNK_BYTES = 1 << 20
 def distinct_lines(corpus: DataFrame, extra: tuple[str, ...] = ("written_at",)) -> DataFrame:
     """One row per ``(file_name, byte_offset)`` with its line and ``extra`` columns.
 
-    Copies are identical in these columns, so any copy serves; the shuffle is hashed
-    on the whole key, which spreads one large file over all partitions.
+    A re-delivered copy may have lost its text, so the non-NULL text wins
+    (:func:`line_text`); other columns take their largest value. The aggregate runs
+    as a hash aggregate that combines copies inside each task before the shuffle,
+    and the shuffle is hashed on the whole key, spreading one large file over all
+    partitions.
     """
-    cols = LINE_KEY + ["line"] + [c for c in extra if c not in LINE_KEY + ["line"]]
-    return corpus.select(*cols).dropDuplicates(LINE_KEY)
+    extras = [c for c in extra if c not in LINE_KEY + ["line"]]
+    return corpus.groupBy(*LINE_KEY).agg(line_text("line").alias("line"),
+                                         *[F.max(c).alias(c) for c in extras])
+
+
+def line_text(col: str = "line"):
+    """The text of a line over its copies: NULL only when every copy is NULL.
+
+    ``collect_set`` is a typed aggregate, so Spark plans it as a hash aggregate; an
+    aggregate such as ``first()`` over strings would force a sort of every row.
+    """
+    return F.array_max(F.collect_set(col))
 
 
 def line_arrivals(corpus: DataFrame) -> DataFrame:
@@ -32,8 +45,8 @@ def line_arrivals(corpus: DataFrame) -> DataFrame:
     Columns: file_name, byte_offset, line, written_at, first_ingested_at, copies.
     """
     return (corpus.groupBy(*LINE_KEY)
-            .agg(F.any_value("line").alias("line"),
-                 F.any_value("written_at").alias("written_at"),
+            .agg(line_text("line").alias("line"),
+                 F.max("written_at").alias("written_at"),
                  F.min("ingested_at").alias("first_ingested_at"),
                  F.count(F.lit(1)).alias("copies")))
 

@@ -44,8 +44,9 @@ _STATE = T.StructType([
 
 
 def distinct_points(df: DataFrame) -> DataFrame:
-    """One row per point id; rows sharing an id are copies."""
-    return df.dropDuplicates(["point_id"])
+    """One row per point id. Rows sharing an id are identical copies, so a
+    hash-aggregated ``distinct`` over the whole row keeps exactly one."""
+    return df.distinct()
 
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:

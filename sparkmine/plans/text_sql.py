@@ -10,8 +10,8 @@ from sparkmine.plans.text import BOOLEAN_ALL_OF, BOOLEAN_NONE_OF, PHRASE, SEARCH
 # One row per distinct line, its tokens, and one row per token with its position.
 _PREFIX = r"""
 WITH lines AS (
-  SELECT DISTINCT ON (file_name, byte_offset) file_name, byte_offset, line, written_at
-  FROM corpus_lines),
+  SELECT file_name, byte_offset, max(line) AS line, max(written_at) AS written_at
+  FROM corpus_lines GROUP BY file_name, byte_offset),
 toks AS (
   SELECT file_name, byte_offset, written_at,
          regexp_extract_all(lower(line), '[\p{L}\p{M}\p{N}]+', 0) AS t FROM lines),
@@ -45,7 +45,7 @@ FROM lines WHERE line IS NOT NULL AND trim(line, ' ' || chr(9) || chr(13)) <> ''
 GROUP BY 1"""
 
 CLEAN_CORPUS_LINES_SQL = """
-SELECT file_name, byte_offset, any_value(line) AS line, any_value(written_at) AS written_at,
+SELECT file_name, byte_offset, max(line) AS line, max(written_at) AS written_at,
        min(ingested_at) AS first_ingested_at, count(*) AS copies
 FROM corpus_lines WHERE line IS NOT NULL GROUP BY file_name, byte_offset"""
 
@@ -146,7 +146,7 @@ FROM lines l LEFT JOIN (SELECT file_name, count(DISTINCT term) AS distinct_terms
 GROUP BY l.file_name"""
 
 LATE_LINES_SQL = """
-WITH a AS (SELECT file_name, byte_offset, any_value(written_at) AS w, min(ingested_at) AS f, count(*) AS c
+WITH a AS (SELECT file_name, byte_offset, max(written_at) AS w, min(ingested_at) AS f, count(*) AS c
            FROM corpus_lines GROUP BY ALL)
 SELECT file_name, count(*) AS lines,
        count(*) FILTER (WHERE epoch_us(f) - epoch_us(w) > 86400000000) AS late_lines,
