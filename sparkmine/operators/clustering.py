@@ -1,22 +1,28 @@
 """K-means (Lloyd's algorithm) over DataFrames of points.
 
-Centres are few (k x d numbers), so they travel inside the query plan as literals:
-assigning a point is a projection computing its squared distance to every centre
-and taking the least ``(distance, cluster_id)`` struct, which breaks ties toward the
-lowest id. An update is one aggregation of per-cluster counts and coordinate sums,
-combined inside each task before the shuffle; only k rows come back to the driver.
-Each pass builds a fresh plan, so lineage does not grow with the iterations.
+An update pass runs inside the tasks that hold the points: NumPy computes each
+point's squared distance to every centre (k x d numbers shipped with the task),
+picks the nearest with ties to the lowest id, and emits only per-cluster counts,
+costs and coordinate sums. Spark combines those small rows, so a pass shuffles at
+most (tasks x k) rows and returns k rows to the driver. Each pass builds a fresh
+plan, so lineage does not grow with the iterations.
 
 Several independent runs (for example one per k) advance together: every pass
-assigns each point once per active run and aggregates all runs in one job.
+reads each point once and serves all active runs.
+
+Assigning points for output (:func:`kmeans_assign`) stays in Spark expressions:
+the centres are inlined as literals and the nearest is picked in generated code.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +31,6 @@ from sparkmine.functions.vectors import sq_euclidean
 
 # Centres are inlined into the plan; refuse centre sets too large for that.
 MAX_CENTERS = 4096
-# Centres assigned within one projection; more are split into unioned projections.
-CENTERS_PER_PROJECTION = 24
 
 
 @dataclass
@@ -105,42 +109,75 @@ class Step:
     sse: float
 
 
-def _groups(runs: Mapping[int, Centers], budget: int) -> list[list[int]]:
-    """Split runs into groups of at most ``budget`` centres (a run is never split)."""
-    groups: list[list[int]] = []
-    size = 0
-    for key, c in runs.items():
-        if not groups or size + len(c.ids) > budget:
-            groups.append([])
-            size = 0
-        groups[-1].append(key)
-        size += len(c.ids)
-    return groups
+def _partial_sums(specs: list[tuple[int, list[int], np.ndarray]], dim: int, features: str):
+    """Per-task k-means statistics over Arrow batches.
+
+    For every run, each point's squared distance to every centre is accumulated
+    dimension by dimension (the same left-to-right order as the Spark
+    expressions), the nearest centre is the first minimum in ascending id order,
+    and only per-cluster counts, costs and coordinate sums leave the task.
+
+    The returned closure refers only to NumPy, PyArrow and captured values, so it
+    is shipped to the Python workers by value and needs no import of this package.
+    """
+    schema = _stats_schema(dim)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = {key: (np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros((len(ids), dim)))
+               for key, ids, _ in specs}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = batch.column(features).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            rows = np.arange(x.shape[0])
+            for key, ids, c in specs:
+                d2 = np.zeros((x.shape[0], c.shape[0]))
+                for i in range(dim):
+                    diff = x[:, i:i + 1] - c[None, :, i]
+                    d2 += diff * diff
+                j = d2.argmin(axis=1)
+                n, sse, sums = acc[key]
+                n += np.bincount(j, minlength=len(ids))
+                sse += np.bincount(j, weights=d2[rows, j], minlength=len(ids))
+                for i in range(dim):
+                    sums[:, i] += np.bincount(j, weights=x[:, i], minlength=len(ids))
+        out = {"run": [], "cluster_id": [], "n": [], "sse": [], **{f"s{i}": [] for i in range(dim)}}
+        for key, ids, _ in specs:
+            n, sse, sums = acc[key]
+            for pos, cid in enumerate(ids):
+                if n[pos]:
+                    out["run"].append(int(key))
+                    out["cluster_id"].append(int(cid))
+                    out["n"].append(int(n[pos]))
+                    out["sse"].append(float(sse[pos]))
+                    for i in range(dim):
+                        out[f"s{i}"].append(float(sums[pos, i]))
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+    return run
+
+
+def _stats_schema(dim: int) -> pa.Schema:
+    return pa.schema([("run", pa.int32()), ("cluster_id", pa.int32()), ("n", pa.int64()),
+                      ("sse", pa.float64())] + [(f"s{i}", pa.float64()) for i in range(dim)])
 
 
 def _pass(points: DataFrame, runs: Mapping[int, Centers], features: str) -> dict[int, Step]:
     """Assign every point under every run and aggregate counts, sums and costs.
 
-    Runs are split into groups of bounded centre count so each projection stays
-    within generated-code limits; the groups are unioned into one aggregation job.
+    Each task reduces its points to one row per (run, cluster) with NumPy inside
+    ``mapInArrow``; Spark combines those rows, so at most (tasks x total centres)
+    small rows are shuffled and total-centres rows reach the driver. The distance
+    code is the same for any centre values, so nothing is recompiled per pass.
     """
     dim = next(iter(runs.values())).dim
-    parts = []
-    for group in _groups(runs, CENTERS_PER_PROJECTION):
-        assigned = points.select(features)
-        for key in group:
-            assigned = with_nearest(assigned, runs[key], features, prefix=f"r{key}_")
-        tagged = F.array(*[F.struct(F.lit(int(key)).alias("run"),
-                                    F.struct(F.col(f"r{key}_distance").alias("distance"),
-                                             F.col(f"r{key}_cluster_id").alias("cluster_id")).alias("a"))
-                           for key in group])
-        parts.append(assigned.select(F.explode(tagged).alias("s"), features))
-    exploded = parts[0]
-    for p in parts[1:]:
-        exploded = exploded.unionByName(p)
-    agg = exploded.groupBy(F.col("s.run").alias("run"), F.col("s.a.cluster_id").alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("s.a.distance").alias("sse"),
-        *[F.sum(F.get(F.col(features), F.lit(i))).alias(f"s{i}") for i in range(dim)])
+    specs = []
+    for key, c in runs.items():
+        ordered = sorted(zip(c.ids, c.vectors))
+        specs.append((int(key), [int(i) for i, _ in ordered], np.array([v for _, v in ordered], dtype=float)))
+    ddl = "run int, cluster_id int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
+    partial = points.select(features).mapInArrow(_partial_sums(specs, dim, features), ddl)
+    agg = partial.groupBy("run", "cluster_id").agg(
+        F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
     out = {key: Step({}, {}, 0.0) for key in runs}
     for r in agg.collect():
         step = out[r["run"]]
