@@ -161,7 +161,7 @@ def _stats_schema(dim: int) -> pa.Schema:
                       ("sse", pa.float64())] + [(f"s{i}", pa.float64()) for i in range(dim)])
 
 
-def _pass(points: DataFrame, runs: Mapping[int, Centers], features: str) -> dict[int, Step]:
+def assignment_stats(points: DataFrame, runs: Mapping[int, Centers], features: str = "features") -> dict[int, Step]:
     """Assign every point under every run and aggregate counts, sums and costs.
 
     Each task reduces its points to one row per (run, cluster) with NumPy inside
@@ -199,6 +199,13 @@ def update_centers(centers: Centers, step: Step) -> tuple[Centers, list[float]]:
     return Centers(list(centers.ids), new), moved
 
 
+def kmeans_update(points: DataFrame, centers: Centers, features: str = "features") -> tuple[Centers, Step, list[float]]:
+    """One Lloyd update: (new centres, the assignment statistics, distance each centre moved)."""
+    step = assignment_stats(points, {0: centers}, features)[0]
+    new, moved = update_centers(centers, step)
+    return new, step, moved
+
+
 @dataclass
 class KMeansRun:
     centers: Centers
@@ -229,7 +236,7 @@ def kmeans_many(points: DataFrame, inits: Mapping[int, Centers], max_iter: int =
             for r in active.values():
                 r.stopped = True
             return runs
-        steps = _pass(points, {k: r.centers for k, r in active.items()}, features)
+        steps = assignment_stats(points, {k: r.centers for k, r in active.items()}, features)
         passes += 1
         for key, run in active.items():
             step = steps[key]

@@ -184,8 +184,7 @@ def kmeans_assign_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_update_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update from the seed centres: size, new centre and distance moved."""
     seeds = seed_centers(spark, data_dir)
-    step = km._pass(valid_points(spark, data_dir).select("features"), {0: seeds}, "features")[0]
-    new, moved = km.update_centers(seeds, step)
+    new, step, moved = km.kmeans_update(valid_points(spark, data_dir).select("features"), seeds)
     rows = [(int(c), [float(x) for x in v], int(step.sizes.get(c, 0)), float(m))
             for c, v, m in zip(new.ids, new.vectors, moved)]
     return spark.createDataFrame(rows, "cluster_id int, center array<double>, size bigint, moved double") \
@@ -271,7 +270,7 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=COST_KS) -> DataFram
     pts = valid_points(spark, data_dir).select("features").persist()
     try:
         runs = km.kmeans_many(pts, {k: seeds.subset(list(range(k))) for k in ks}, MAX_ITER, TOLERANCE)
-        final = km._pass(pts, {k: r.centers for k, r in runs.items()}, "features")
+        final = km.assignment_stats(pts, {k: r.centers for k, r in runs.items()})
     finally:
         pts.unpersist()
     rows = [(int(k), int(r.iterations), bool(r.converged), float(final[k].sse)) for k, r in runs.items()]
@@ -328,3 +327,10 @@ def duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = (pts.groupBy("v").agg(F.min("point_id").alias("canonical_id"), F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") >= 2).select("v", "canonical_id"))
     return pts.join(shared, "v").select("point_id", "canonical_id")
+
+
+def points_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why points were set aside: one row per reason with its number of points."""
+    out = run_dir(spark, "points-clean")
+    ingest_points(spark, table_path(data_dir, "points"), f"{out}/points", f"{out}/quarantine")
+    return read_back(spark, f"{out}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("points"))

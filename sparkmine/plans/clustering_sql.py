@@ -67,3 +67,14 @@ SHARED_VECTORS_SQL = _VALID + """,
 k AS (SELECT point_id, list_transform(features, lambda x: x + 0.0) AS f FROM v)
 SELECT point_id, min(point_id) OVER (PARTITION BY f) AS canonical_id FROM k
 QUALIFY count(*) OVER (PARTITION BY f) >= 2"""
+
+QUARANTINE_REASONS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (point_id) * FROM points),
+r AS (SELECT CASE
+    WHEN features IS NULL THEN 'null vector'
+    WHEN len(features) <> {POINT_DIM} THEN 'expected {POINT_DIM} elements, got ' || len(features)
+    WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null element'
+    WHEN list_bool_or(list_transform(features, lambda x: isnan(x))) THEN 'NaN element'
+    WHEN list_bool_or(list_transform(features, lambda x: isinf(x))) THEN 'infinite element'
+  END AS reason FROM p)
+SELECT reason, count(*) AS points FROM r WHERE reason IS NOT NULL GROUP BY reason"""

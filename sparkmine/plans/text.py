@@ -283,3 +283,27 @@ def inverted_index_merge_new_lines(spark: SparkSession, data_dir: str, cutoff: s
     idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v1/index", f"{out}/v1/keys")
     idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v2/index", f"{out}/v2/keys")
     return read_back(spark, idx)
+
+
+# ---- lookups against the sorted export ------------------------------------------
+
+LOOKUP_TERMS = ("taethpasel", "saeth", "hilostjoix", "vinostrosren", "no-such-term")
+
+
+def lookup_terms(spark: SparkSession, index_path: str, terms) -> DataFrame:
+    """Posting lists of ``terms`` read from a term-sorted index export.
+
+    The equality filter on ``term`` is pushed into the Parquet scan; because each
+    part file holds one sorted term range, row-group statistics let the reader skip
+    every part whose range cannot contain a wanted term.
+    """
+    wanted = sorted({t.lower() for t in terms})
+    return (spark.read.parquet(index_path).filter(F.col("term").isin(wanted))
+            .select("term", "doc_freq", "total_tf", "postings"))
+
+
+def index_term_lookup(spark: SparkSession, data_dir: str, terms=LOOKUP_TERMS) -> DataFrame:
+    """Export the index in term order, then look a few terms up in it."""
+    from sparkmine.session import table_path
+    out = run_dir(spark, "sorted-index")
+    return lookup_terms(spark, export_sorted_index(spark, table_path(data_dir, "corpus_lines"), out), terms)

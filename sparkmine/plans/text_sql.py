@@ -5,7 +5,7 @@ the same name in :mod:`sparkmine.plans.text` returns. The test suite runs both a
 compares the results.
 """
 
-from sparkmine.plans.text import BOOLEAN_ALL_OF, BOOLEAN_NONE_OF, PHRASE, SEARCH_QUERY
+from sparkmine.plans.text import BOOLEAN_ALL_OF, BOOLEAN_NONE_OF, LOOKUP_TERMS, PHRASE, SEARCH_QUERY
 
 # One row per distinct line, its tokens, and one row per token with its position.
 _PREFIX = r"""
@@ -157,3 +157,6 @@ FROM a GROUP BY file_name"""
 ASSEMBLED_FILES_SQL = _PREFIX + """
 SELECT file_name, count(*) AS lines, string_agg(coalesce(line, ''), chr(10) ORDER BY byte_offset) AS content
 FROM lines GROUP BY file_name"""
+
+TERM_LOOKUP_SQL = INVERTED_INDEX_SQL.replace(
+    "FROM tf GROUP BY term", f"FROM tf WHERE term IN ({_terms(LOOKUP_TERMS)}) GROUP BY term")

@@ -174,6 +174,7 @@ CASES = [
     (q.point_center_distances, sql.SEED_DISTANCES_SQL),
     (q.feature_standardize, sql.STANDARDIZED_SQL),
     (q.duplicate_points, sql.SHARED_VECTORS_SQL),
+    (q.points_quarantine_report, sql.QUARANTINE_REASONS_SQL),
 ]
 
 

@@ -32,6 +32,7 @@ CASES = [
     (q.corpus_file_stats, sql.FILE_STATS_SQL),
     (q.late_lines_report, sql.LATE_LINES_SQL),
     (q.assemble_files_from_lines, sql.ASSEMBLED_FILES_SQL),
+    (q.index_term_lookup, sql.TERM_LOOKUP_SQL),
 ]
 
 
