@@ -95,11 +95,12 @@ def file_positions(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, byte_offset, pos, term, file_pos.
     """
-    counted = lines.select(*LINE_KEY, "line",
-                           F.coalesce(F.size(tx.tokens("line")), F.lit(0)).cast("long").alias("_n"))
-    counted = counted.filter(F.col("_n") > 0)
+    # Tokenize once; the token array travels through the offset join in place of
+    # the line text.
+    toks = lines.select(*LINE_KEY, tx.tokens("line").alias("_t"))
+    counted = toks.withColumn("_n", F.coalesce(F.size("_t"), F.lit(0)).cast("long")).filter(F.col("_n") > 0)
     starts = running_offsets(counted, "_n", out="_start")
-    return (tokenize(starts, carry=("_start",))
+    return (starts.select(*LINE_KEY, "_start", F.posexplode("_t").alias("pos", "term"))
             .select(*LINE_KEY, "pos", "term", (F.col("_start") + F.col("pos")).alias("file_pos")))
 
 
@@ -200,10 +201,12 @@ def phrase_search(lines: DataFrame, phrase: str) -> DataFrame:
     """
     words = tx.tokens_or_empty(F.lit(phrase))
     p = F.size(words)
-    t = tx.tokens("line")
+    # Tokenize once into a column; the regex is not repeated per reference.
+    toks = lines.select(*LINE_KEY, tx.tokens("line").alias("_t"))
+    t = F.col("_t")
     starts = F.filter(F.sequence(F.lit(0), F.size(t) - p),
                       lambda i: F.slice(t, i + 1, p) == words)
-    return (lines.filter((p >= 1) & F.array_contains(t, words.getItem(0)) & (F.size(t) >= p))
+    return (toks.filter((p >= 1) & F.array_contains(t, words.getItem(0)) & (F.size(t) >= p))
             .select(*LINE_KEY, F.explode(starts).alias("pos")))
 
 
