@@ -49,8 +49,11 @@ def distinct_points(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_valid(distinct_points(read_named(spark, data_dir, "points")), "features", POINT_DIM)[0]
+def valid_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Valid points with ``point_id``, ``features`` and the ``extra`` columns; unused
+    columns are pruned before deduplication, so the scan never reads them."""
+    df = read_named(spark, data_dir, "points").select("point_id", "features", *extra)
+    return split_valid(distinct_points(df), "features", POINT_DIM)[0]
 
 
 def seed_centers(spark: SparkSession, data_dir: str) -> km.Centers:
@@ -230,7 +233,7 @@ def kmeans_score_new_points(spark: SparkSession, data_dir: str, cutoff: str = SC
     Writes the trained centres and the scores, and returns the scores.
     """
     out = run_dir(spark, "kmeans-score")
-    pts = valid_points(spark, data_dir)
+    pts = valid_points(spark, data_dir, "recorded_at")
     before = F.col("recorded_at") < F.lit(cutoff).cast("timestamp")
     train = pts.filter(before).select("features").persist()
     try:
