@@ -40,3 +40,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<file_name:string,byte_offset:bigint,line:string>" in p
     recs = records.top_n_records(spark, sf001)
     assert "amount" in plan_of(recs) and "payload" not in plan_of(recs).split("ReadSchema")[-1].split("]")[0]
+
+
+def test_term_lookup_filter_reaches_the_scan(spark, sf001, tmp_path):
+    from sparkmine.session import table_path
+    path = text.export_sorted_index(spark, table_path(sf001, "corpus_lines"), str(tmp_path / "idx"))
+    p = plan_of(text.lookup_terms(spark, path, ["saeth", "tumka"]))
+    assert "PushedFilters" in p and "In(term" in p
