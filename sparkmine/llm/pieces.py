@@ -193,11 +193,15 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", into: str = "decode
     return encoded.withColumn(into, batch_udf(make, "string")(ids))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every whole document as piece ids under merge-dropout, with the proof that the ids
-    decode to its text: ``doc_id, n_tokens, lossless, ids``."""
-    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, model), model).select(
+def encode_checked(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_tokens, lossless, ids``: every whole text under merge-dropout, with the
+    proof that its ids decode to it. A null text counts as empty."""
+    known = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    return decode(encode(known, model), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"), "ids")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as piece ids."""
+    return encode_checked(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
