@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from sparkmine.session import new_run_dir
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A run of white space where cutting the text before each space would change its tokens.
 SPACE_RUN = re.compile(r"\s \s|\s $|^ \s")
+MARKS = frozenset(".,;:!?")
 MAX_REMEMBERED = 500_000
 
 
@@ -50,7 +52,10 @@ class _WordIds(dict):
         self.encoding = encoding
 
     def __missing__(self, word: str) -> bytes:
-        found = self.encode(word)
+        if word[-1:] in MARKS and word[-2:-1].isalpha():  # a word and the mark after it are never one token
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = array("i", self.encoding.encode_ordinary(word)).tobytes()
         if len(word) <= 64:
             if len(self) >= MAX_REMEMBERED:
                 self.clear()
@@ -58,7 +63,7 @@ class _WordIds(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), np.int32).tobytes()
+        return array("i", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def text_ids(self, text: str) -> bytes:
         if SPACE_RUN.search(text) or any(s in text for s in self.encoding.special_tokens_set):
