@@ -68,20 +68,24 @@ def line_hashes(text: Column) -> Column:
 
 
 def hash_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that passes all of the given hashes (one column) and few others. Its size
-    follows their number, up to a fixed limit."""
+    """A Bloom filter with two places per hash: it passes all of the given hashes (one
+    column) and few others. Its size follows their number, up to a fixed limit."""
     name = hashes.columns[0]
     bits = 1 << 16
-    while bits < min(16 * hashes.count(), MAX_FILTER_BITS):
+    while bits < min(32 * hashes.count(), MAX_FILTER_BITS):
         bits *= 2
-    words = (hashes.select(F.pmod(name, F.lit(bits)).alias("at")).groupBy(F.expr("at div 32").alias("word"))
+    places = F.array(*[F.pmod(F.shiftrightunsigned(name, s), F.lit(bits)) for s in (0, 32)])
+    words = (hashes.select(F.explode(places).alias("at")).groupBy(F.expr("at div 32").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(at % 32 as int)))").alias("bits")).toArrow())
     table = np.zeros(bits // 32, np.uint32)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
 
     def passes(values: np.ndarray) -> np.ndarray:
-        at = values & (bits - 1)
-        return (table[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+        both = np.ones(len(values), bool)
+        for shift in (0, 32):
+            at = (values.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & (bits - 1)
+            both &= (table[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+        return both
 
     return passes
 
