@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.session import new_run_dir, table_path
 
+SLICE_ROWS = 1024
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,10 +33,14 @@ def read_bytes(path: str) -> bytes:
 def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function over Arrow batches. ``make`` runs once per task, so what it
     builds (a tokenizer, a cache, a running total) serves all the task's batches; the
-    function it returns maps one Arrow array to another of the same length."""
+    function it returns maps one Arrow array to another of the same length. It gets few
+    rows at a time, since Python values of whole texts take several times their size."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(make(), batches)
+        apply = make()
+        for batch in batches:
+            for at in range(0, max(1, len(batch)), SLICE_ROWS):
+                yield apply(batch.slice(at, SLICE_ROWS))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returnType=returns)

@@ -71,9 +71,7 @@ def hash_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A Bloom filter with two places per hash: it passes all of the given hashes (one
     column) and few others. Its size follows their number, up to a fixed limit."""
     name = hashes.columns[0]
-    bits = 1 << 16
-    while bits < min(32 * hashes.count(), MAX_FILTER_BITS):
-        bits *= 2
+    bits = 1 << min(max(16, (32 * hashes.count()).bit_length()), MAX_FILTER_BITS.bit_length() - 1)
     places = F.array(*[F.pmod(F.shiftrightunsigned(name, s), F.lit(bits)) for s in (0, 32)])
     words = (hashes.select(F.explode(places).alias("at")).groupBy(F.expr("at div 32").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(at % 32 as int)))").alias("bits")).toArrow())
@@ -190,11 +188,13 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
     place = (F.col("doc").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("no")).cast("decimal(38,0)")
     lines = saved(base.select(doc.alias("doc"), mark.alias("mark"), F.explode(line_hashes(F.col(text))).alias("l"))
                   .select("doc", "mark", "l.*").withColumn("place", place), "line-hashes")
-    first = lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"), *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")])
+    first = saved(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"),
+                                                *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")]), "different-lines")
 
     halves = first.select(F.explode(F.array_distinct(F.array("k1", "k2", "k3", "k4"))).alias("half"))
     shared = hash_filter(halves.groupBy("half").count().where("count > 1").select("half"))
-    any_shared = _passes(shared, F.col("k1")) | _passes(shared, F.col("k2")) | _passes(shared, F.col("k3")) | _passes(shared, F.col("k4"))
+    any_shared = batch_udf(lambda: lambda batch: pa.array(np.any([shared(k.to_numpy()) for k in batch.flatten()], axis=0)), "boolean")(
+        F.struct("k1", "k2", "k3", "k4"))
     wanted = hash_filter(first.where(any_shared).select("h1"))
     texts = (base.select(doc.alias("doc"), F.explode(_lines_in(wanted, F.col(text))).alias("l")).select("doc", "l.*")
              .groupBy("h1", "h2").agg(F.min(place).alias("place"), F.any_value("line").alias("line")))
