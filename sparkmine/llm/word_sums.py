@@ -30,12 +30,21 @@ class _Codes(dict):
         return code
 
 
+def _about(ids: list, extra: list) -> bytes:
+    """Ids and numbers of a block's documents in one value. List columns, null in all other
+    rows, would make each row dear to pass on."""
+    batch = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(extra, pa.float64())], ["ids", "extra"])
+    with (sink := pa.BufferOutputStream()), pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None], tuple[list, float]]],
                 key: str = "doc_id", text: str = "text", marked: Column | None = None) -> DataFrame:
-    """``word, block, docs, n_marked`` and, in one more row per block, ``ids, extra``.
+    """``word, block, docs, n_marked`` and, in one more row per block, ``about``.
 
     ``make_split`` runs once per task. The function it returns gives a text's words and
-    one number that is passed on as ``extra``. ``n_marked`` counts a word's uses in the
+    one number, which ``about`` keeps with the ids of the block's documents. ``n_marked`` counts a word's uses in the
     documents where ``marked`` holds. Keys are whole numbers; they may be null or repeat.
 
     A lost task must find its rows in the same order when it runs again, so ``docs``
@@ -61,13 +70,13 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
                 k = min(50_000, n - at)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(codes)[at:at + k]).cast(pa.binary()), pa.array(np.full(k, block)), docs_.slice(at, k),
-                     pa.array(marks[at:at + k].astype(np.int64)), pa.nulls(k, pa.list_(pa.int64())), pa.nulls(k, pa.list_(pa.float64()))],
+                     pa.array(marks[at:at + k].astype(np.int64)), pa.nulls(k, pa.binary())],
                     NAMES)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.binary()), pa.array([block], pa.int64()), pa.nulls(1, pa.binary()), pa.array([0], pa.int64()),
-             pa.array([[i for i, _, _ in rows]], pa.list_(pa.int64())), pa.array([extra], pa.list_(pa.float64()))], NAMES)
+             pa.array([_about([i for i, _, _ in rows], extra)])], NAMES)
 
-    NAMES = ["word", "block", "docs", "n_marked", "ids", "extra"]
+    NAMES = ["word", "block", "docs", "n_marked", "about"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, block = make_split(), TaskContext.get().partitionId() << 32
@@ -84,7 +93,7 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
 
     marked = F.lit(False) if marked is None else marked
     return docs.select(F.col(key).cast("bigint"), F.col(text), F.coalesce(marked, F.lit(False))).toDF("id", "text", "marked").mapInArrow(
-        run, "word binary, block bigint, docs binary, n_marked bigint, ids array<bigint>, extra array<double>")
+        run, "word binary, block bigint, docs binary, n_marked bigint, about binary")
 
 
 def by_word(blocks: DataFrame) -> DataFrame:
@@ -119,7 +128,7 @@ class _Sums:
 def sum_by_document(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """``doc_id, extra`` and the sum of each of ``values`` over all words of a document,
     repeats included, from rows of :func:`word_blocks` that have these columns."""
-    names = ["block", "docs", "sums", "ids", "extra"]
+    names = ["block", "docs", "sums", "about"]
     k = len(values)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +139,14 @@ def sum_by_document(rows: DataFrame, values: Sequence[str]) -> DataFrame:
             n = len(columns[0])
             return pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary()),
-                 pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.float64()))], names)
+                 pa.nulls(n, pa.binary())], names)
 
         for batch in batches:
-            about = batch.filter(batch.column("ids").is_valid())
+            about = batch.filter(batch.column("about").is_valid())
             if about.num_rows:
                 n = about.num_rows
                 yield pa.RecordBatch.from_arrays([about.column("block"), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()),
-                                                  about.column("ids"), about.column("extra")], names)
+                                                  about.column("about")], names)
             words = batch.filter(batch.column("docs").is_valid())
             for at in range(0, words.num_rows, OPEN_BLOCKS):
                 part = words.slice(at, OPEN_BLOCKS)
@@ -151,17 +160,17 @@ def sum_by_document(rows: DataFrame, values: Sequence[str]) -> DataFrame:
         yield taken()
 
     def finish(table: pa.Table) -> pa.Table:
-        ids = extra = None
+        ids, extra = [], []
         total = np.zeros((k, BLOCK_DOCS))
         for row in table.select(names[1:]).to_pylist():
-            if row["ids"] is not None:
-                ids, extra = row["ids"], row["extra"]
+            if row["about"] is not None:
+                ids, extra = (c.to_pylist() for c in pa.ipc.open_stream(row["about"]).read_next_batch().columns)
             else:
                 docs = np.frombuffer(row["docs"], np.uint16)
                 total[:, docs] += np.frombuffer(row["sums"]).reshape(k, len(docs))
         return pa.table([pa.array(ids, pa.int64()), pa.array(extra, pa.float64()), *(pa.array(t[:len(ids)]) for t in total)],
                         ["doc_id", "extra", *values])
 
-    return (rows.select("block", "docs", "ids", "extra", *[F.col(v).cast("double").alias(v) for v in values])
-            .mapInArrow(partial, "block bigint, docs binary, sums binary, ids array<bigint>, extra array<double>")
+    return (rows.select("block", "docs", "about", *[F.col(v).cast("double").alias(v) for v in values])
+            .mapInArrow(partial, "block bigint, docs binary, sums binary, about binary")
             .groupBy("block").applyInArrow(finish, "doc_id bigint, extra double, " + ", ".join(f"`{v}` double" for v in values)))
