@@ -188,7 +188,7 @@ def boolean_search(tf: DataFrame, all_of: Sequence[str], none_of: Sequence[str]
     agg = hits.groupBy("file_name").agg(
         F.count_distinct(F.when(F.col("_want"), F.col("term"))).alias("_found"),
         F.sum(F.when(F.col("_want"), F.col("tf")).otherwise(0)).cast("long").alias("hits"),
-        F.max(~F.col("_want")).alias("_excluded"))
+        F.max(F.lit(False) if avoid_arr is None else F.array_contains(avoid_arr, F.col("term"))).alias("_excluded"))
     return (agg.filter((F.col("_found") == F.size(want_arr)) & ~F.col("_excluded"))
             .select("file_name", "hits"))
 

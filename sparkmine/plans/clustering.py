@@ -7,6 +7,7 @@ reason and never clustered.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from sparkmine.sources.io import read_named, read_table, write_table
 POINT_DIM = 8
 MAX_ITER = 20
 TOLERANCE = 1e-4
-SCORE_CUTOFF = "2026-06-01 00:00:00"
+SCORE_CUTOFF = "2026-06-01T00:00:00Z"
 SEED_K = 12
 OUTLIER_SHARE = 0.01
 COST_KS = range(2, 13)
@@ -110,6 +111,15 @@ class ClusterOutput:
     finished: bool
 
 
+def job_key(points: DataFrame, centers: DataFrame, max_iter: int, tol: float) -> str:
+    """Names a k-means job by the content of its inputs and its parameters."""
+    def content(df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("h"))
+
+    parts = [str(x) for df in (points, centers) for x in content(df).first()]
+    return hashlib.sha256("|".join([*parts, str(max_iter), repr(tol)]).encode()).hexdigest()[:16]
+
+
 def cluster_points(spark: SparkSession, points_path: str, centers_path: str, output_path: str,
                    max_iter: int = MAX_ITER, tol: float = TOLERANCE,
                    stop_after: int | None = None) -> ClusterOutput:
@@ -117,16 +127,18 @@ def cluster_points(spark: SparkSession, points_path: str, centers_path: str, out
 
     Writes the clean points and quarantine, the centres after every iteration (under
     ``state``), the final centres with their sizes, one assignment per point and a
-    one-row summary with the iteration count and whether the run converged. If
-    ``state`` already holds iterations, the run resumes from the last one; with
-    ``stop_after`` it stops after that many further iterations, unfinished.
+    one-row summary with the iteration count and whether the run converged. Saved
+    iterations belong to one job, that is to the content of both inputs and the
+    parameters: the same job resumes from its last iteration, any other starts afresh.
+    With ``stop_after`` it stops after that many further iterations, unfinished.
     """
     base = output_path.rstrip("/")
-    out = ClusterOutput(f"{base}/points", f"{base}/quarantine", f"{base}/state", f"{base}/centers",
+    key = job_key(read_table(spark, points_path, schema=schemas.POINTS).select("point_id", "features"),
+                  read_table(spark, centers_path, schema=schemas.SEED_CENTERS), max_iter, tol)
+    out = ClusterOutput(f"{base}/points", f"{base}/quarantine", f"{base}/state/job={key}", f"{base}/centers",
                         f"{base}/assignments", f"{base}/run", False)
     resumed = load_state(spark, out.state)
-    if resumed is None:
-        ingest_points(spark, points_path, out.points, out.quarantine)
+    ingest_points(spark, points_path, out.points, out.quarantine)
     pts = spark.read.parquet(out.points).select("point_id", "features").persist()
     try:
         init = km.load_centers(read_table(spark, centers_path, schema=schemas.SEED_CENTERS),

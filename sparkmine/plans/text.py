@@ -230,7 +230,7 @@ def approx_heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- incremental index maintenance ---------------------------------------------
 
-MERGE_CUTOFF = "2026-04-01 00:00:00"
+MERGE_CUTOFF = "2026-04-01T00:00:00Z"
 
 
 def index_with_keys(corpus_rows: DataFrame, index_path: str, keys_path: str) -> tuple[str, str]:
