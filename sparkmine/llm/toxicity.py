@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,40 +103,69 @@ def compose(steps: Iterable[tuple[object, Step]], symbols: Iterable[str]) -> tup
     return 0, arcs
 
 
+class _Roles(dict):
+    """The role of each word, found when it is first asked for."""
+
+    def __init__(self, learned: frozenset[str]):
+        super().__init__(ROLES)
+        self.learned = learned
+
+    def __missing__(self, word: str) -> str:
+        if len(self) > 500_000:
+            self.clear()
+            self.update(ROLES)
+            if word in self:
+                return self[word]
+        self[word] = role = END if not word[0].isalpha() else INSULT if not self.learned.isdisjoint(forms(word)) else OTHER
+        return role
+
+
 class Grammar:
     """Finds the clause patterns of texts."""
 
     def __init__(self, learned: frozenset[str]):
-        self.learned, self.roles = learned, dict(ROLES)
+        self.role = _Roles(learned).__getitem__
         self.start, self.arcs = compose([(0, negation), (0, reported_speech), (("", False), clause)],
                                         [INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END])
 
-    def role(self, word: str) -> str:
-        role = self.roles.get(word)
-        if role is None:
-            if len(self.roles) > 500_000:
-                self.roles = dict(ROLES)
-            role = END if not word[0].isalpha() else INSULT if any(f in self.learned for f in forms(word)) else OTHER
-            self.roles[word] = role
-        return role
-
     def patterns(self, text: str | None) -> list[float]:
         """Log-scaled number of clauses of each pattern."""
-        roles = [self.role(t) for t in TOKEN.findall(text.lower())] if text else []
-        if INSULT not in roles and THREAT not in roles:
+        tokens = TOKEN.findall(text.lower()) if text else []
+        if {INSULT, THREAT}.isdisjoint(map(self.role, set(tokens))):
             return [0.0] * len(PATTERNS)
         counts: Counter = Counter()
         state, arcs = self.start, self.arcs
-        for role in (*roles, END):
+        for role in (*map(self.role, tokens), END):
             state, out = arcs[state, role]
             if out:
                 counts[out] += 1
         return [math.log2(1 + counts[p]) for p in PATTERNS]
 
 
-def forms(word: str) -> list[str]:
+def forms(word: str) -> tuple[str, ...]:
     """What can be learned from a word: itself, marked by a full stop, and its beginnings."""
-    return [word + ".", *(word[:n] for n in STEMS if n <= len(word))]
+    return word + ".", *(word[:n] for n in STEMS if n <= len(word))
+
+
+def smallest_shingle(words: list[str]) -> int:
+    """The smallest hash of three words in a row; zero for shorter texts."""
+    words = " ".join(words).encode().split()
+    if len(words) < 3:
+        return 0
+    h = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    return int((h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]).min() >> np.uint64(1))
+
+
+def form_uses(words: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+    """``form, count``: in how many of the word sets each form occurs; only ``wanted`` ones, if given."""
+    def make():
+        def read(row):
+            found = {f for w in row for f in forms(w)}
+            return list(found if wanted is None else found & wanted)
+
+        return lambda batch: pa.array(map(read, batch.to_pylist()), pa.list_(pa.string()))
+
+    return words.select(F.explode(batch_udf(make, "array<string>")("words")).alias("form")).groupBy("form").count()
 
 
 def learn_words(labelled: DataFrame, text: str) -> frozenset[str]:
@@ -144,26 +173,31 @@ def learn_words(labelled: DataFrame, text: str) -> frozenset[str]:
 
     Near copies count once: of the documents that share their smallest shingle hash only
     one is read. A form is taken if so uneven a use would be unlikely for any of all the
-    forms seen, by a likelihood-ratio test, and nearly all documents that use it are toxic.
+    forms in toxic documents, by a likelihood-ratio test, and nearly all documents that use
+    it are toxic. Other documents are only searched for forms that toxic ones use often
+    enough to pass the test.
     """
     def make():
         def read(value):
             words = TOKEN.findall((value or "").lower())
-            sketch = min((xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(len(words) - 2)), default=0)
-            return {"sketch": sketch >> 1, "forms": list({f for w in set(words) if w[0].isalpha() for f in forms(w)})}
+            return {"sketch": smallest_shingle(words), "words": [w for w in set(words) if w[0].isalpha()]}
 
-        return lambda batch: pa.array(map(read, batch.to_pylist()), pa.struct([("sketch", pa.int64()), ("forms", pa.list_(pa.string()))]))
+        return lambda batch: pa.array(map(read, batch.to_pylist()), pa.struct([("sketch", pa.int64()), ("words", pa.list_(pa.string()))]))
 
-    found = labelled.select("toxic", batch_udf(make, "struct<sketch: bigint, forms: array<string>>")(text).alias("f"))
-    single = saved(found.groupBy("f.sketch", "toxic").agg(F.any_value("f.forms").alias("forms")), "toxicity-forms")
-    total, toxic = (int(x or 0) for x in single.agg(F.count("*"), F.sum("toxic")).first())
+    found = labelled.select((F.col("toxic") == 1).alias("toxic"), batch_udf(make, "struct<sketch: bigint, words: array<string>>")(text).alias("f"))
+    single = saved(found.groupBy("f.sketch", "toxic").agg(F.any_value("f.words").alias("words")), "toxicity-words")
+    total, toxic = (int(x or 0) for x in single.agg(F.count("*"), F.count_if("toxic")).first())
     if not 0 < toxic < total:
         return frozenset()
-    uses = single.select("toxic", F.explode("forms").alias("form")).groupBy("form").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
-    kinds, rate = uses.count(), toxic / total
-    t, f = F.col("t"), F.col("n") - F.col("t")
-    ratio = t * F.log(t / F.col("n") / rate) + F.when(f > 0, f * F.log(f / F.col("n") / (1 - rate))).otherwise(0.0)
-    best = (uses.where(t >= PRECISION * F.col("n")).withColumn("ratio", ratio).where(F.col("ratio") > math.log(100 * kinds))
+    in_toxic = saved(form_uses(single.where("toxic")).withColumnRenamed("count", "t"), "toxicity-forms")
+    needed, rate = math.log(100 * max(in_toxic.count(), 1)), toxic / total
+    most = -math.log(rate) - (1 / PRECISION - 1) * math.log(1 - rate)  # evidence of one toxic document, at most
+    often = in_toxic.where(F.col("t") * most > needed)
+    wanted = frozenset(r["form"] for r in often.select("form").collect())  # bounded by the labelled sample
+    t, f = F.col("t"), F.coalesce("count", F.lit(0))
+    ratio = t * F.log(t / (t + f) / rate) + F.when(f > 0, f * F.log(f / (t + f) / (1 - rate))).otherwise(0.0)
+    best = (often.join(form_uses(single.where("not toxic"), wanted), "form", "left").where(t >= PRECISION * (t + f))
+            .withColumn("ratio", ratio).where(F.col("ratio") > needed)
             .orderBy(F.desc("ratio"), F.desc(F.length("form")), "form").limit(MAX_LEARNED).collect())
     return frozenset(_most_specific([(r["form"], r["t"]) for r in best]))
 
