@@ -16,7 +16,10 @@ import heapq
 import re
 import zlib
 from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +34,9 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Spaces before a word or before other characters; spaces at the end.
 FINE_UNITS = f" *[{LATIN}]+| *[^ {LATIN}]+| +"
 COARSE_UNITS = " *[^ ]+| +"
-NO_MERGE = (float("inf"), -1)
-SHORT = 64  # characters up to which scanning the agenda beats a heap
+NO_RANK = np.iinfo(np.int32).max
+SHORT = 64  # characters up to which pre-tokens are merged side by side
+SIDE_BY_SIDE = 16_384
 MAX_REMEMBERED = 400_000
 
 
@@ -60,16 +64,23 @@ class Vocabulary:
         if not fine and any(SPACE in p.lstrip(SPACE) for p in self.merges):
             raise ValueError("pieces that cross a space are not supported")
         self.units = re.compile(FINE_UNITS if fine else COARSE_UNITS)
+        self.char_ids = np.full(0x110000, -1, np.int32)
+        for piece, (_, i) in self.merges.items():
+            if len(piece) == 1:
+                self.char_ids[ord(piece)] = i
+        # Every way to form a piece from two others, as one number, in ascending order.
+        ranked = sorted(self.merges, key=self.merges.__getitem__)
+        self.ranked = np.array([self.merges[p][1] for p in ranked], np.int64)
+        formed = sorted((self.merges[p[:cut]][1] * len(self.bytes_of) + self.merges[p[cut:]][1], rank)
+                        for rank, p in enumerate(ranked) for cut in range(1, len(p)) if p[:cut] in self.merges and p[cut:] in self.merges)
+        self.pairs = np.array([pair for pair, _ in formed] + [np.iinfo(np.int64).max])
+        self.pair_ranks = np.array([rank for _, rank in formed] + [NO_RANK], np.int32)
 
     def segment(self, unit: str, key: int = 0, dropout: float = 0.0) -> bytes:
         """Ids of one pre-token, as 32-bit integers."""
-        text = unit.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)
-        limit = int(dropout * (1 << 32))
-        if limit:
-            key = zlib.crc32(text.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF)
-        merged = (self._merge_scan if len(text) <= SHORT else self._merge_heap)(text, key, limit)
+        text = _marked(unit)
         ids = array("i")
-        for part in merged:
+        for part in self._merge_heap(text, _text_key(text, key), int(dropout * (1 << 32))):
             if part in self.merges:
                 ids.append(self.merges[part][1])
             else:
@@ -77,25 +88,63 @@ class Vocabulary:
                 ids.extend(self.byte_ids[b] for b in spelled.encode())
         return ids.tobytes()
 
-    def _merge_scan(self, text: str, key: int, limit: int) -> list[str]:
-        """The agenda as a plain list with one entry per pair of neighbours."""
-        find, parts, starts = self.merges.get, list(text), list(range(len(text)))
-        agenda = [find(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-        while agenda and (best := min(agenda)) is not NO_MERGE:
-            i = agenda.index(best)
-            if limit and _mixed(key, starts[i], best[1]) < limit:
-                agenda[i] = NO_MERGE
-                continue
-            parts[i] += parts.pop(i + 1)
-            del starts[i + 1], agenda[i]
-            if i:
-                agenda[i - 1] = find(parts[i - 1] + parts[i], NO_MERGE)
-            if i < len(agenda):
-                agenda[i] = find(parts[i] + parts[i + 1], NO_MERGE)
-        return parts
+    def segment_all(self, units: Iterable[str], key: int = 0, dropout: float = 0.0) -> Iterator[tuple[str, bytes]]:
+        """Each pre-token with its ids. Short ones of equal length are merged side by side."""
+        by_length = defaultdict(list)
+        for unit in units:
+            by_length[len(unit)].append(unit)
+        for length, alike in by_length.items():
+            for at in range(0, len(alike), SIDE_BY_SIDE):
+                part = alike[at:at + SIDE_BY_SIDE]
+                texts = list(map(_marked, part))
+                chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+                pieces = self.char_ids[chars]
+                plain = (pieces >= 0).all(axis=1) if length <= SHORT else np.zeros(len(part), bool)
+                keys = np.fromiter((_text_key(t, key) for t in texts), np.uint64, len(part)) if dropout else np.zeros(len(part), np.uint64)
+                merged = iter(self._merge_rows(pieces[plain], keys[plain], int(dropout * (1 << 32))))
+                for unit, simple in zip(part, plain.tolist(), strict=True):
+                    yield unit, next(merged) if simple else self.segment(unit, key, dropout)
+
+    def _merge_rows(self, pieces: np.ndarray, keys: np.ndarray, limit: int) -> list[bytes]:
+        """The merges of many pre-tokens of one length, given as the ids of their characters.
+        Each round takes the best candidate from the agenda of every row."""
+        n, length = pieces.shape
+        # One more column on each side stands for "no neighbour".
+        held = np.full((n, length + 2), -1, np.int64)
+        held[:, 1:-1] = pieces
+        after, before = (np.tile(np.arange(length + 2) + step, (n, 1)) for step in (1, -1))
+        agenda = np.full((n, length + 2), NO_RANK, np.int32)
+        agenda[:, 1:-1] = self._rank(held[:, 1:-1], held[:, 2:])
+        rows = np.arange(n)
+        while len(rows):
+            left = agenda[rows].argmin(axis=1)
+            rank = agenda[rows, left]
+            going = rank < NO_RANK
+            rows, left, rank = rows[going], left[going], rank[going]
+            piece = self.ranked[rank]
+            agenda[rows, left] = NO_RANK
+            taken = slice(None)
+            if limit:
+                taken = _mixed(keys[rows], (left - 1).astype(np.uint64), piece.astype(np.uint64)) >= limit
+            r, i, piece = rows[taken], left[taken], piece[taken]
+            right = after[r, i]
+            following, previous = after[r, right], before[r, i]
+            held[r, i], held[r, right], agenda[r, right] = piece, -1, NO_RANK
+            after[r, i], before[r, following] = following, i
+            agenda[r, i] = self._rank(piece, held[r, following])
+            agenda[r, previous] = self._rank(held[r, previous], piece)
+        kept = held >= 0
+        ids, ends = held[kept].astype(np.int32).tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of the piece that two neighbours form, best score first."""
+        pair = left * len(self.bytes_of) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_RANK)
 
     def _merge_heap(self, text: str, key: int, limit: int) -> list[str]:
-        """The same merges for long pre-tokens, with the agenda as a heap."""
+        """The parts of one pre-token, with the agenda as a heap."""
         merges, parts, agenda = self.merges, list(text), []
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
 
@@ -122,8 +171,17 @@ class Vocabulary:
         return [part for part in parts if part]
 
 
-def _mixed(key: int, position: int, piece: int) -> int:
-    """A 32-bit hash of one candidate merge."""
+def _marked(unit: str) -> str:
+    """A pre-token as the vocabulary writes it."""
+    return unit.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)
+
+
+def _text_key(text: str, key: int) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF)
+
+
+def _mixed(key, position, piece):
+    """A 32-bit hash of a candidate merge, of whole numbers or of arrays of them."""
     return ((key ^ piece) * 0x9E3779B97F4A7C15 + position * 0xC2B2AE3D27D4EB4F >> 24) & 0xFFFFFFFF
 
 
@@ -132,16 +190,15 @@ class _Remembered(dict):
 
     def __init__(self, vocabulary: Vocabulary, key: int, dropout: float):
         super().__init__()
-        self.how = vocabulary, key, dropout
+        self.vocabulary, self.how = vocabulary, (key, dropout)
 
-    def __missing__(self, unit: str) -> bytes:
-        vocabulary, key, dropout = self.how
-        found = vocabulary.segment(unit, key, dropout)
-        if len(unit) <= SHORT:
-            if len(self) >= MAX_REMEMBERED:
-                self.clear()
-            self[unit] = found
-        return found
+    def learn(self, units: set[str]) -> None:
+        """Make sure that all ``units`` are known."""
+        new = units - self.keys()
+        if len(self) + len(new) > MAX_REMEMBERED:
+            self.clear()
+            new = units
+        self.update(self.vocabulary.segment_all(new, *self.how))
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id", into: str = "ids",
@@ -161,12 +218,14 @@ def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id",
         find = vocabulary.units.findall
 
         def apply(batch: pa.Array) -> pa.Array:
+            rows = [(find(" " + row["text"]) if row["text"] else [], row["start"]) for row in batch.to_pylist()]
+            for v, segmentations in enumerate(known):
+                segmentations.learn(set().union(*(units[(v - start) % count::count] for units, start in rows)))
             out = []
-            for row in batch.to_pylist():
-                units = find(" " + row["text"]) if row["text"] else []
+            for units, start in rows:
                 found: list = [b""] * len(units)
                 for v in range(count):
-                    found[v::count] = map(known[(v + row["start"]) % count].__getitem__, units[v::count])
+                    found[v::count] = map(known[(v + start) % count].__getitem__, units[v::count])
                 out.append(b"".join(found))
             return id_lists(out)
 

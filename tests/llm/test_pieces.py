@@ -38,13 +38,12 @@ def test_dropout_varies_with_the_seed_only(spark, model):
     assert sum(map(len, one.values())) > sum(map(len, encoded(spark, model, dropout=0.0).values()))
 
 
-def test_both_agendas_give_the_same_merges(model):
+def test_merging_side_by_side_gives_the_same_pieces(model):
     vocabulary = pieces.Vocabulary(pieces.read_bytes(model))
     rng = np.random.default_rng(5)
-    for _ in range(300):
-        text = "".join(rng.choice(list("▁etaoinshrdl"), rng.integers(1, 40)))
-        for limit in (0, 1 << 30):
-            assert vocabulary._merge_scan(text, 9, limit) == vocabulary._merge_heap(text, 9, limit)
+    units = {"".join(rng.choice(list(" etaoinshrdlé漢🙂▁"), rng.integers(1, 70), p=[0.1, *[0.07] * 11, 0.1, 0.01, 0.01, 0.01])) for _ in range(600)}
+    for dropout in (0.0, 0.25):
+        assert dict(vocabulary.segment_all(units, 9, dropout)) == {u: vocabulary.segment(u, 9, dropout) for u in units}
 
 
 def test_whole_documents(spark, data_root, model):
