@@ -14,6 +14,8 @@ Probabilities of all known words and the unseen word add up to one after any con
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.common import in_fold, read_table, saved
-from sparkmine.llm.word_sums import by_word, sum_by_document, word_blocks
+from sparkmine.llm.word_sums import sum_by_document, with_word_values, word_blocks
 
 CLASSES = 100  # the most frequent words, one for the end of a text and one for all others
 END, RARE = 0, 1
 END_WORD = b" "  # no word holds a space
+OPEN_WORDS = 500_000  # different words that a task counts before it passes them on
 TUNING_PARTS = 10  # one training document in ten is kept for the mixture weights
 
 
@@ -51,10 +54,25 @@ class ClassModel:
         return (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
 
 
-def count_words(docs: DataFrame, training: Column, key: str, text: str) -> DataFrame:
+def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """``word, uses`` over all training documents."""
-    blocks = word_blocks(docs.where(training), lambda: lambda t: (tokens_of(t), 0.0), key, text, F.lit(True))
-    return blocks.where("word is not null").groupBy("word").agg(F.sum("n_marked").alias("uses"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def taken() -> Iterator[pa.RecordBatch]:
+            yield from pa.table([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                                ["word", "uses"]).to_batches(max_chunksize=50_000)
+            counts.clear()
+
+        for batch in batches:
+            for text_ in batch.column(0):
+                counts.update(tokens_of(text_.as_py()))
+                if len(counts) > OPEN_WORDS:
+                    yield from taken()
+        yield from taken()
+
+    return docs.where(training).select(text).mapInArrow(run, "word binary, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 def count_class_sequences(docs: DataFrame, classes: dict[bytes, int], tuning: Column, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +144,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     holds. A null or empty text is its end alone. With no training rows all classes are
     equally likely and every word is unseen. ``docs`` has to come from files.
     """
-    words = saved(count_words(docs, training, key, text), "word-uses")
+    words = saved(count_words(docs, training, text), "word-uses")
     model = train_classes(docs, words, training, key, text)
     rare = ~F.col("word").isin(list(model.classes))
     total, distinct, n_rare, once = (int(x or 0) for x in words.agg(
@@ -145,7 +163,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     uses = F.coalesce("uses", F.lit(0))
     share = F.when(~rare, 0.0).when(uses == 0, float(np.log10(unseen))).otherwise(
         F.log10(uses) + float(np.log10(max(1 - unseen, 1e-300) / max(n_rare, 1))))
-    valued = (by_word(word_blocks(docs, make_split, key, text)).join(words, "word", "left")
+    valued = (with_word_values(word_blocks(docs, make_split, key, text), words)
               .withColumns({"n_tokens": F.lit(1), "n_known": (uses > 0).cast("int"),
                             "base_score": F.log10((uses + 1) / F.lit(float(total + distinct + 1))), "share": share}))
     return sum_by_document(valued, ["n_tokens", "n_known", "base_score", "share"]).select(

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 8192
@@ -40,12 +40,12 @@ def _about(ids: list, extra: list) -> bytes:
 
 
 def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None], tuple[list, float]]],
-                key: str = "doc_id", text: str = "text", marked: Column | None = None) -> DataFrame:
-    """``word, block, docs, n_marked`` and, in one more row per block, ``about``.
+                key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``word, block, docs`` and, in one more row per block, ``about``.
 
     ``make_split`` runs once per task. The function it returns gives a text's words and
-    one number, which ``about`` keeps with the ids of the block's documents. ``n_marked`` counts a word's uses in the
-    documents where ``marked`` holds. Keys are whole numbers; they may be null or repeat.
+    one number, which ``about`` keeps with the ids of the block's documents. Keys are
+    whole numbers; they may be null or repeat.
 
     A lost task must find its rows in the same order when it runs again, so ``docs``
     has to come from files (save the result of a shuffle first).
@@ -53,7 +53,7 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
 
     def emit(block: int, rows: list[tuple], split) -> Iterator[pa.RecordBatch]:
         codes, found, lengths, extra = _Codes(), [], [], []
-        for _, text_, _ in rows:
+        for _, text_ in rows:
             words, number = split(text_)
             found.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
             lengths.append(len(words))
@@ -62,21 +62,19 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
         by_word = np.argsort(uses, kind="stable")
         places = np.repeat(np.arange(len(rows), dtype=np.uint16), lengths)
         ends = np.concatenate([[0], np.cumsum(np.bincount(uses, minlength=len(codes)))])
-        marks = np.bincount(uses, np.repeat([float(m) for _, _, m in rows], lengths), minlength=len(codes))
         n = len(codes)
         if n:
             docs_ = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(places[by_word])])
+            words = pa.array(list(codes)).cast(pa.binary())
             for at in range(0, n, 50_000):
                 k = min(50_000, n - at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(codes)[at:at + k]).cast(pa.binary()), pa.array(np.full(k, block)), docs_.slice(at, k),
-                     pa.array(marks[at:at + k].astype(np.int64)), pa.nulls(k, pa.binary())],
-                    NAMES)
+                    [words[at:at + k], pa.array(np.full(k, block)), docs_.slice(at, k), pa.nulls(k, pa.binary())], NAMES)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.binary()), pa.array([block], pa.int64()), pa.nulls(1, pa.binary()), pa.array([0], pa.int64()),
-             pa.array([_about([i for i, _, _ in rows], extra)])], NAMES)
+            [pa.nulls(1, pa.binary()), pa.array([block], pa.int64()), pa.nulls(1, pa.binary()),
+             pa.array([_about([i for i, _ in rows], extra)])], NAMES)
 
-    NAMES = ["word", "block", "docs", "n_marked", "about"]
+    NAMES = ["word", "block", "docs", "about"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, block = make_split(), TaskContext.get().partitionId() << 32
@@ -91,9 +89,17 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
         if rows:
             yield from emit(block, rows, split)
 
-    marked = F.lit(False) if marked is None else marked
-    return docs.select(F.col(key).cast("bigint"), F.col(text), F.coalesce(marked, F.lit(False))).toDF("id", "text", "marked").mapInArrow(
-        run, "word binary, block bigint, docs binary, n_marked bigint, about binary")
+    return docs.select(F.col(key).cast("bigint"), F.col(text)).toDF("id", "text").mapInArrow(
+        run, "word binary, block bigint, docs binary, about binary")
+
+
+def with_word_values(blocks: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the columns that ``values`` has for each ``word``, null where it lacks the word.
+
+    The rows about a block's documents have no word. A key that no word equals, as it
+    holds a space and more, spreads them over the partitions of the join."""
+    key = F.coalesce("word", F.concat(F.lit(" #"), F.col("block").cast("string")).cast("binary"))
+    return blocks.withColumn("_word", key).join(values.withColumnRenamed("word", "_word"), "_word", "left")
 
 
 def by_word(blocks: DataFrame) -> DataFrame:

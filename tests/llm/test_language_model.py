@@ -38,7 +38,7 @@ def test_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.3, 60) % 500) for _ in range(80)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    words = lm.count_words(docs, F.lit(True), "doc_id", "text").cache()
+    words = lm.count_words(docs, F.lit(True)).cache()
     model = lm.train_classes(docs, words, F.lit(True), "doc_id", "text")
     np.testing.assert_allclose((10.0 ** model.log10.reshape([lm.CLASSES] * 3)).sum(axis=2), 1, rtol=1e-4)
     np.testing.assert_allclose(model.weights.sum(axis=1), 1)
