@@ -81,8 +81,9 @@ def keyword_dedup_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     get an empty array.
     """
     toks = tokenize(lines)
-    first = toks.groupBy("file_name", "term").agg(
-        F.min(F.struct("byte_offset", "pos")).alias("first"))
+    # Offset and position as one number: a minimum over a struct would sort every token.
+    place = F.col("byte_offset").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
+    first = toks.groupBy("file_name", "term").agg(F.min(place).alias("first"))
     per_file = first.groupBy("file_name").agg(
         F.array_sort(F.collect_list(F.struct("first", "term"))).alias("_ordered"))
     return (files.join(per_file, "file_name", "left")
@@ -127,12 +128,18 @@ def dedup_by_keyword_set(lines: DataFrame, files: DataFrame) -> DataFrame:
     return kept.unionByName(no_keywords)
 
 
+def with_doc_freq(tf: DataFrame, into: str) -> DataFrame:
+    """Add the number of files that hold each term. The counts are joined back, so the
+    rows of a common term need not meet in one task."""
+    return tf.join(tf.groupBy("term").agg(F.count(F.lit(1)).alias(into)), "term")
+
+
 def han_character_index(lines: DataFrame) -> DataFrame:
     """``term, file_name, tf, doc_freq`` with each Han character as one term."""
     chars = lines.select("file_name", F.explode(
         tx.tokens("line", tx.HAN_CHAR_PATTERN, lowercase=False)).alias("term"))
     tf = chars.groupBy("term", "file_name").agg(F.count(F.lit(1)).alias("tf"))
-    return tf.withColumn("doc_freq", F.count(F.lit(1)).over(Window.partitionBy("term")))
+    return with_doc_freq(tf, "doc_freq")
 
 
 def tf_idf(tf: DataFrame, n_docs: Column) -> DataFrame:
@@ -140,8 +147,7 @@ def tf_idf(tf: DataFrame, n_docs: Column) -> DataFrame:
 
     ``n_docs`` is a scalar column, such as a scalar subquery over the file list.
     """
-    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
-    return (tf.withColumn("_df", df)
+    return (with_doc_freq(tf, "_df")
             .withColumn("idf", F.ln(n_docs.cast("double") / F.col("_df")))
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
             .select("term", "file_name", "tf", "idf", "tf_idf"))

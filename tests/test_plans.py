@@ -47,3 +47,9 @@ def test_term_lookup_filter_reaches_the_scan(spark, sf001, tmp_path):
     path = text.export_sorted_index(spark, table_path(sf001, "corpus_lines"), str(tmp_path / "idx"))
     p = plan_of(text.lookup_terms(spark, path, ["saeth", "tumka"]))
     assert "PushedFilters" in p and "In(term" in p
+
+
+def test_common_terms_and_first_places_need_no_sort(spark, sf001):
+    assert "SortAggregate" not in plan_of(text.keyword_dedup_per_file(spark, sf001))
+    for query in (text.tf_idf_per_file, text.han_character_index):
+        assert "Window" not in plan_of(query(spark, sf001))
