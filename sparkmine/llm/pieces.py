@@ -1,23 +1,25 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Byte-pair merges are taken from an agenda, best score first. Each candidate merge is
-skipped with probability ``dropout``, decided by a hash of the seed, the pre-token, the
-position and the piece it would form. The same seed always gives the same segmentation;
-other seeds give others. Whatever the merges, the pieces decode to the original text.
+skipped with probability ``dropout``, decided by a hash of the seed, the document, the
+place in its text and the number of candidates before it. The same seed always gives the
+same segmentation; other seeds give others. Whatever the merges, the pieces decode to the
+original text.
 
 Pre-tokens are the stretches of text that no vocabulary piece crosses, so each can be
-segmented alone and remembered. A repeated pre-token rotates through ``variants``
-segmentations, starting at a place given by the document's id.
+segmented alone. Every occurrence draws its own skips. What is remembered is the result
+for a pre-token and the skips drawn, so only occurrences with equal skips share it.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,36 +78,37 @@ class Vocabulary:
         self.pairs = np.array([pair for pair, _ in formed] + [np.iinfo(np.int64).max])
         self.pair_ranks = np.array([rank for _, rank in formed] + [NO_RANK], np.int32)
 
-    def segment(self, unit: str, key: int = 0, dropout: float = 0.0) -> bytes:
-        """Ids of one pre-token, as 32-bit integers."""
-        text = _marked(unit)
+    def segment(self, unit: str, skips: Iterable[int] = ()) -> tuple[bytes, int]:
+        """Ids of one pre-token, as 32-bit integers, and how many candidates came up.
+        ``skips`` are the numbers of those that are skipped, in ascending order."""
         ids = array("i")
-        for part in self._merge_heap(text, _text_key(text, key), int(dropout * (1 << 32))):
+        parts, turns = self._merge_heap(_marked(unit), iter(skips))
+        for part in parts:
             if part in self.merges:
                 ids.append(self.merges[part][1])
             else:
                 spelled = SPACE if part == LITERAL_MARK else part
                 ids.extend(self.byte_ids[b] for b in spelled.encode())
-        return ids.tobytes()
+        return ids.tobytes(), turns
 
-    def segment_all(self, units: Iterable[str], key: int = 0, dropout: float = 0.0) -> Iterator[tuple[str, bytes]]:
-        """Each pre-token with its ids. Short ones of equal length are merged side by side."""
+    def segment_all(self, wanted: Iterable[tuple]) -> Iterator[tuple[tuple, tuple[bytes, int]]]:
+        """The result of :meth:`segment` for each pre-token and its skips, given as
+        ``(unit, *skips)``. Short ones of equal length are merged side by side."""
         by_length = defaultdict(list)
-        for unit in units:
-            by_length[len(unit)].append(unit)
+        for key in wanted:
+            by_length[len(key[0])].append(key)
         for length, alike in by_length.items():
             for at in range(0, len(alike), SIDE_BY_SIDE):
                 part = alike[at:at + SIDE_BY_SIDE]
-                texts = list(map(_marked, part))
-                chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+                texts = "".join(_marked(key[0]) for key in part)
+                chars = np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(part), length)
                 pieces = self.char_ids[chars]
                 plain = (pieces >= 0).all(axis=1) if length <= SHORT else np.zeros(len(part), bool)
-                keys = np.fromiter((_text_key(t, key) for t in texts), np.uint64, len(part)) if dropout else np.zeros(len(part), np.uint64)
-                merged = iter(self._merge_rows(pieces[plain], keys[plain], int(dropout * (1 << 32))))
-                for unit, simple in zip(part, plain.tolist(), strict=True):
-                    yield unit, next(merged) if simple else self.segment(unit, key, dropout)
+                merged = iter(self._merge_rows(pieces[plain], [key[1:] for key, simple in zip(part, plain.tolist(), strict=True) if simple]))
+                for key, simple in zip(part, plain.tolist(), strict=True):
+                    yield key, next(merged) if simple else self.segment(key[0], key[1:])
 
-    def _merge_rows(self, pieces: np.ndarray, keys: np.ndarray, limit: int) -> list[bytes]:
+    def _merge_rows(self, pieces: np.ndarray, skips: list[tuple[int, ...]]) -> Iterator[tuple[bytes, int]]:
         """The merges of many pre-tokens of one length, given as the ids of their characters.
         Each round takes the best candidate from the agenda of every row."""
         n, length = pieces.shape
@@ -115,7 +118,10 @@ class Vocabulary:
         after, before = (np.tile(np.arange(length + 2) + step, (n, 1)) for step in (1, -1))
         agenda = np.full((n, length + 2), NO_RANK, np.int32)
         agenda[:, 1:-1] = self._rank(held[:, 1:-1], held[:, 2:])
-        rows = np.arange(n)
+        # A merge leaves at most two new candidates, so there are fewer than three per character.
+        skipped = np.zeros((n, 3 * length + 1), bool)
+        skipped[np.repeat(np.arange(n), list(map(len, skips))), np.fromiter(chain.from_iterable(skips), np.int64)] = True
+        rows, turns, turn = np.arange(n), np.zeros(n, np.int64), 0
         while len(rows):
             left = agenda[rows].argmin(axis=1)
             rank = agenda[rows, left]
@@ -123,9 +129,9 @@ class Vocabulary:
             rows, left, rank = rows[going], left[going], rank[going]
             piece = self.ranked[rank]
             agenda[rows, left] = NO_RANK
-            taken = slice(None)
-            if limit:
-                taken = _mixed(keys[rows], (left - 1).astype(np.uint64), piece.astype(np.uint64)) >= limit
+            taken = ~skipped[rows, turn]
+            turn += 1
+            turns[rows] = turn
             r, i, piece = rows[taken], left[taken], piece[taken]
             right = after[r, i]
             following, previous = after[r, right], before[r, i]
@@ -135,7 +141,7 @@ class Vocabulary:
             agenda[r, previous] = self._rank(held[r, previous], piece)
         kept = held >= 0
         ids, ends = held[kept].astype(np.int32).tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+        return zip((ids[a:b] for a, b in pairwise([0, *ends])), turns.tolist(), strict=True)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of the piece that two neighbours form, best score first."""
@@ -143,8 +149,8 @@ class Vocabulary:
         at = np.searchsorted(self.pairs, pair)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], NO_RANK)
 
-    def _merge_heap(self, text: str, key: int, limit: int) -> list[str]:
-        """The parts of one pre-token, with the agenda as a heap."""
+    def _merge_heap(self, text: str, skips: Iterator[int]) -> tuple[list[str], int]:
+        """The parts of one pre-token and the number of candidates, with the agenda as a heap."""
         merges, parts, agenda = self.merges, list(text), []
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
 
@@ -155,11 +161,14 @@ class Vocabulary:
 
         for i in range(len(parts) - 1):
             candidate(i, i + 1)
+        turns, skip = 0, next(skips, -1)
         while agenda:
-            (_, piece), left, right, joined = heapq.heappop(agenda)
+            _, left, right, joined = heapq.heappop(agenda)
             if not parts[left] or not parts[right] or after[left] != right or parts[left] + parts[right] != joined:
                 continue  # one of the two has merged with something else
-            if limit and _mixed(key, left, piece) < limit:
+            turns += 1
+            if turns - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[left], parts[right] = joined, ""
             after[left] = after[right]
@@ -168,7 +177,7 @@ class Vocabulary:
                 candidate(left, after[left])
             if before[left] >= 0:
                 candidate(before[left], left)
-        return [part for part in parts if part]
+        return [part for part in parts if part], turns
 
 
 def _marked(unit: str) -> str:
@@ -176,62 +185,104 @@ def _marked(unit: str) -> str:
     return unit.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)
 
 
-def _text_key(text: str, key: int) -> int:
-    return zlib.crc32(text.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF)
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of whole numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def _mixed(key, position, piece):
-    """A 32-bit hash of a candidate merge, of whole numbers or of arrays of them."""
-    return ((key ^ piece) * 0x9E3779B97F4A7C15 + position * 0xC2B2AE3D27D4EB4F >> 24) & 0xFFFFFFFF
+def _taken_between(states: np.ndarray, nth: np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates are taken before the ``nth`` skip, counted from the skip before
+    it, if each is skipped with probability ``dropout``."""
+    drawn = (_mixed(states + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) * 2.0 ** -53
+    rate = math.log1p(-dropout) if dropout < 1 else -math.inf
+    return np.minimum(np.log1p(-drawn) / rate, 1 << 40).astype(np.int64)
+
+
+def _skips(state: np.ndarray, dropout: float) -> Iterator[int]:
+    """The numbers of all candidates to skip, without end."""
+    last, nth = -1, np.arange(256)
+    while True:
+        numbers = last + np.cumsum(_taken_between(state, nth, dropout) + 1)
+        yield from numbers.tolist()
+        last, nth = int(numbers[-1]), nth + len(nth)
 
 
 class _Remembered(dict):
-    """Segmentations by pre-token; forgotten when they grow beyond a fixed number."""
+    """Segmentations by pre-token and skips; forgotten when they grow beyond a fixed number."""
 
-    def __init__(self, vocabulary: Vocabulary, key: int, dropout: float):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary, self.how = vocabulary, (key, dropout)
+        self.vocabulary = vocabulary
 
-    def learn(self, units: set[str]) -> None:
-        """Make sure that all ``units`` are known."""
-        new = units - self.keys()
+    def find(self, keys: list[tuple]) -> tuple[list[bytes], np.ndarray]:
+        """The ids and the number of candidates of each ``(unit, *skips)``."""
+        wanted = set(keys)
+        new = wanted - self.keys()
         if len(self) + len(new) > MAX_REMEMBERED:
             self.clear()
-            new = units
-        self.update(self.vocabulary.segment_all(new, *self.how))
+            new = wanted
+        self.update(self.vocabulary.segment_all(new))
+        found = list(map(self.__getitem__, keys))
+        return [ids for ids, _ in found], np.fromiter((turns for _, turns in found), np.int64, len(found))
+
+
+def _segmented(units: list[str], states: np.ndarray, dropout: float, whole: _Remembered, skipped: _Remembered) -> list[bytes]:
+    """The ids of each pre-token, with skips drawn from its state.
+
+    First all are segmented without skips. Those with a skip among their candidates are
+    segmented again with it, and so on until no further skip falls among the candidates.
+    """
+    if not dropout:
+        return whole.find(list(zip(units)))[0]
+    long = [i for i, unit in enumerate(units) if len(unit) > SHORT]
+    keys = list(zip(units))
+    for i in long:
+        keys[i] = ("",)
+    out, turns = whole.find(keys)
+    for i in long:
+        out[i] = whole.vocabulary.segment(units[i], _skips(states[i:i + 1], dropout))[0]
+    at, nth = np.arange(len(units)), np.zeros(1, np.int64)
+    skip = _taken_between(states, nth, dropout)
+    while len(again := np.flatnonzero(skip < turns)):
+        at, skip = at[again], skip[again]
+        keys = [(*keys[i], s) for i, s in zip(again.tolist(), skip.tolist(), strict=True)]
+        found, turns = skipped.find(keys)
+        for i, ids in zip(at.tolist(), found, strict=True):
+            out[i] = ids
+        nth = nth + 1
+        skip = skip + 1 + _taken_between(states[at], nth, dropout)
+    return out
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id", into: str = "ids",
-           dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+           dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add ``into``, the piece ids of each whole text.
 
-    Null and empty texts give no ids. ``key`` only chooses where a document starts among
-    the variants, so it may be null or repeat. With ``dropout=0`` the ids are those of
+    Null and empty texts give no ids. ``key`` and the text only choose which merges are
+    skipped, so a key may be null or repeat. With ``dropout=0`` the ids are those of
     the SentencePiece library. An existing column named ``into`` is replaced.
     """
     proto = read_bytes(model)
-    count = variants if dropout else 1
 
     def make():
         vocabulary = Vocabulary(proto)
-        known = [_Remembered(vocabulary, seed * 1_000_003 + v, dropout) for v in range(count)]
+        whole, skipped = _Remembered(vocabulary), _Remembered(vocabulary)
         find = vocabulary.units.findall
 
         def apply(batch: pa.Array) -> pa.Array:
-            rows = [(find(" " + row["text"]) if row["text"] else [], row["start"]) for row in batch.to_pylist()]
-            for v, segmentations in enumerate(known):
-                segmentations.learn(set().union(*(units[(v - start) % count::count] for units, start in rows)))
-            out = []
-            for units, start in rows:
-                found: list = [b""] * len(units)
-                for v in range(count):
-                    found[v::count] = map(known[(v + start) % count].__getitem__, units[v::count])
-                out.append(b"".join(found))
-            return id_lists(out)
+            texts, starts = batch.field("text").to_pylist(), batch.field("start").to_numpy().view(np.uint64)
+            units = [find(" " + text) if text else [] for text in texts]
+            lengths = list(map(len, units))
+            places = np.concatenate([np.empty(0, np.uint64), *(np.arange(n, dtype=np.uint64) for n in lengths)])
+            states = _mixed(np.repeat(starts, lengths) + places)
+            ids = _segmented(list(chain.from_iterable(units)), states, dropout, whole, skipped)
+            return id_lists([b"".join(ids[a:b]) for a, b in pairwise(np.cumsum([0, *lengths]).tolist())])
 
         return apply
 
-    start = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(count)).cast("int")
+    start = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     return docs.withColumn(into, batch_udf(make, "array<int>")(
         F.struct(F.col(text).alias("text"), start.alias("start"))))
 

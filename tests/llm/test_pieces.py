@@ -43,7 +43,32 @@ def test_merging_side_by_side_gives_the_same_pieces(model):
     rng = np.random.default_rng(5)
     units = {"".join(rng.choice(list(" etaoinshrdlé漢🙂▁"), rng.integers(1, 70), p=[0.1, *[0.07] * 11, 0.1, 0.01, 0.01, 0.01])) for _ in range(600)}
     for dropout in (0.0, 0.25):
-        assert dict(vocabulary.segment_all(units, 9, dropout)) == {u: vocabulary.segment(u, 9, dropout) for u in units}
+        keys = [(u, *np.flatnonzero(rng.random(3 * len(u)) < dropout).tolist()) for u in units]
+        assert dict(vocabulary.segment_all(keys)) == {key: vocabulary.segment(key[0], key[1:]) for key in keys}
+
+
+def test_every_occurrence_draws_its_own_skips(spark, model):
+    vocabulary = pieces.Vocabulary(pieces.read_bytes(model))
+    unit, n = " information", 20_000
+    plain, _ = vocabulary.segment(unit)
+    docs = spark.createDataFrame([(i, unit[1:] + unit * (n // 4 - 1)) for i in range(4)], "doc_id long, text string")
+    forms = []
+    for row in pieces.encode(docs, model).collect():
+        forms.append([])
+        part, left = [], 0
+        for i in row.ids:
+            part.append(i)
+            left += len(vocabulary.bytes_of[i])
+            if left == len(unit):
+                forms[-1].append(np.array(part, np.int32).tobytes())
+                part, left = [], 0
+    assert all(a != b for a, b in zip(forms, forms[1:]))
+    every = [f for doc in forms for f in doc]
+    assert len(every) == n and len(set(every)) > 20
+    # The plain form is as frequent as with candidates skipped independently of each other.
+    rng = np.random.default_rng(6)
+    drawn = [vocabulary.segment(unit, np.flatnonzero(rng.random(100) < 0.1).tolist())[0] for _ in range(n)]
+    assert every.count(plain) / n == pytest.approx(drawn.count(plain) / n, abs=0.02)
 
 
 def test_whole_documents(spark, data_root, model):
