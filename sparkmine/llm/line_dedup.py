@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.common import batch_udf, read_table, saved
 
-MIN_WORDS = 5  # shorter lines (headings, list items, signatures) repeat by nature and stay
+MIN_WORDS = 5  # in shorter lines another word makes another line; only their exact repeats go
 MAX_FILTER_BITS = 1 << 28  # of a pre-filter; a fuller filter lets more rows through, no fewer
 LAST_ID = (1 << 63) - 1
 
@@ -46,7 +46,8 @@ def _halves(words: list[bytes]) -> tuple[int, ...]:
 
 
 def line_hashes(text: Column) -> Column:
-    """For each line with enough words: its number, two hashes and those of its halves."""
+    """For each line that is not blank: its number, two hashes and those of its halves,
+    which are null where it has too few words for near repeats."""
 
     def make():
         def apply(batch: pa.Array) -> pa.Array:
@@ -54,9 +55,10 @@ def line_hashes(text: Column) -> Column:
             for value in batch.to_pylist():
                 for no, line in enumerate(value.encode().split(b"\n") if value else ()):
                     words = line.split()
-                    if len(words) >= MIN_WORDS:
+                    if words:
                         joined = b" ".join(words)
-                        rows.append((no, _hash64(joined, 1), _hash64(joined, 2), *_halves(words)))
+                        halves = _halves(words) if len(words) >= MIN_WORDS else (None,) * 4
+                        rows.append((no, _hash64(joined, 1), _hash64(joined, 2), *halves))
                 ends.append(len(rows))
             numbers, *hashes = list(zip(*rows, strict=True)) or [[]] * 7
             fields = [pa.array(numbers, pa.int32()), *(pa.array(h, pa.int64()) for h in hashes)]
@@ -179,8 +181,8 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
 
     All columns stay; ``removed`` is added (and replaced where it exists): how many lines
     went. Lines are ordered by document id, then place in the document. White space
-    inside a line does not count. Lines of fewer than ``MIN_WORDS`` words stay, as do
-    empty documents and null texts. Rows without an id come last; rows that share an id
+    inside a line does not count. Lines of fewer than ``MIN_WORDS`` words only go if they
+    are equal to an earlier one. Blank lines stay, as do empty documents and null texts. Rows without an id come last; rows that share an id
     share its place, so a line at the same place in both stays in both.
     """
     base = docs.drop(removed)
@@ -191,11 +193,12 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
     first = saved(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"),
                                                 *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")]), "different-lines")
 
-    halves = first.select(F.explode(F.array_distinct(F.array("k1", "k2", "k3", "k4"))).alias("half"))
+    long = first.where("k1 is not null")
+    halves = long.select(F.explode(F.array_distinct(F.array("k1", "k2", "k3", "k4"))).alias("half"))
     shared = hash_filter(halves.groupBy("half").count().where("count > 1").select("half"))
     any_shared = batch_udf(lambda: lambda batch: pa.array(np.any([shared(k.to_numpy()) for k in batch.flatten()], axis=0)), "boolean")(
         F.struct("k1", "k2", "k3", "k4"))
-    wanted = hash_filter(first.where(any_shared).select("h1"))
+    wanted = hash_filter(long.where(any_shared).select("h1"))
     texts = (base.select(doc.alias("doc"), F.explode(_lines_in(wanted, F.col(text))).alias("l")).select("doc", "l.*")
              .groupBy("h1", "h2").agg(F.min(place).alias("place"), F.any_value("line").alias("line")))
     near = near_earlier(saved(texts, "line-texts")).withColumn("near", F.lit(True))

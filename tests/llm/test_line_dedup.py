@@ -25,14 +25,15 @@ def expected(docs):
     for doc, text in docs:
         for no, line in enumerate((text or "").split("\n")):
             words = tuple(line.split())
-            if len(words) >= ld.MIN_WORDS:
+            if words:
                 place = (doc is None, doc or 0, no)
                 order[words] = min(order.get(words, place), place)
-    near = {w for w, p in order.items() if any(q < p and abs(len(w) - len(v)) < 2 and edits(w, v) == 1 for v, q in order.items())}
+    long = {w: p for w, p in order.items() if len(w) >= ld.MIN_WORDS}
+    near = {w for w, p in long.items() if any(q < p and abs(len(w) - len(v)) < 2 and edits(w, v) == 1 for v, q in long.items())}
     out = []
     for doc, text in docs:
         kept = [line for no, line in enumerate((text or "").split("\n"))
-                if len(w := tuple(line.split())) < ld.MIN_WORDS or w not in near and order[w] == (doc is None, doc or 0, no)]
+                if not (w := tuple(line.split())) or w not in near and order[w] == (doc is None, doc or 0, no)]
         n = len((text or "").split("\n")) - len(kept)
         out.append((doc, n, "\n".join(kept) if n else text))
     return sorted(out, key=repr)
@@ -69,6 +70,12 @@ def test_given_table(spark, data_root):
         whole, left = (texts[row.doc_id] or "").split("\n"), (row.text or "").split("\n")
         lost = len(whole) - (len(left) if row.text or not row.removed_lines else min(len(left), len(whole) - row.removed_lines))
         assert lost == row.removed_lines
-        for line in (" ".join(x.split()) for x in left if len(x.split()) >= ld.MIN_WORDS):
+        for line in (" ".join(x.split()) for x in left if x.split()):
             assert line not in seen
             seen.add(line)
+
+
+def test_short_lines_go_only_if_equal(spark):
+    docs = [(1, "All rights reserved.\n\n漢字かな交じりの長い行"), (2, "All  rights reserved.\n\nAll rights waived."), (3, "漢字かな交じりの長い行\nnew")]
+    got = ld.dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.removed_lines, r.text) for r in got) == [(1, 0, docs[0][1]), (2, 1, "\nAll rights waived."), (3, 1, "new")]
