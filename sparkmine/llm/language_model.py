@@ -1,22 +1,21 @@
-"""Score documents with an n-gram language model by deleted interpolation.
+"""Score documents with a word trigram model by deleted interpolation.
 
-A word's probability has two parts. The first is the probability of its class after the
-classes of the two words before it: each of the most frequent words is a class of its
-own, and all others share one. Maximum-likelihood estimates from contexts of two, one
-and no words are mixed, with weights that depend on how often the longer context was
-seen. The weights are learned by expectation-maximisation on counts from documents that
-the estimates were not made from. The second part is the word's share of its class,
-interpolated in the same way with the event of an unseen word, whose weight is the
-estimate from leaving out each training word once.
+The share of a word after the two words before it is mixed with its probability after
+one word, and that in turn is the mix of its share after one word and its probability
+alone. The weights depend on how often the context was seen. They are learned by
+expectation-maximisation on counts from documents that the shares were not taken from.
+Words that were never seen count as one event, as likely as words seen once together.
 
 Probabilities of all known words and the unseen word add up to one after any context.
+
+All word triples are counted, and every table of them is joined by shuffle. A triple is
+written as the 64-bit hashes of its words, so its parts are parts of its key.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,13 @@ from pyspark.sql import functions as F
 from sparkmine.llm.common import in_fold, read_table, saved
 from sparkmine.llm.word_sums import sum_by_document, with_word_values, word_blocks
 
-CLASSES = 100  # the most frequent words, one for the end of a text and one for all others
-END, RARE = 0, 1
 END_WORD = b" "  # no word holds a space
-OPEN_WORDS = 500_000  # different words that a task counts before it passes them on
+HASH_BYTES = 8
+OPEN_TRIPLES = 500_000  # different triples that a task counts before it passes them on
+BLOCK_CHARS = 4 << 20  # most triples of a block differ, so blocks are small
 TUNING_PARTS = 10  # one training document in ten is kept for the mixture weights
+BUCKETS = 64  # of contexts, by the logarithm of their frequency
+RATIO_STEPS = 8  # per doubling, to which ratios are rounded for learning the weights
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -38,102 +39,102 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text.encode().lower().split() if text else ()), END_WORD]
 
 
-@dataclass
-class ClassModel:
-    """Class numbers of the frequent words, and log10 of each class after any two."""
-
-    classes: dict[bytes, int]
-    log10: np.ndarray
-    weights: np.ndarray
+def triples_of(text: str | None) -> list[bytes]:
+    """Each token after its two predecessors, as hashes. A text starts after an end."""
+    import xxhash
 
-    def codes(self, tokens: list[bytes]) -> np.ndarray:
-        """Each token with its two predecessors, as one number. A text starts after an end."""
-        c = np.full(len(tokens) + 2, END, np.int64)
-        find = self.classes.get
-        c[2:] = [find(t, RARE) for t in tokens]
-        return (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+    hashes = list(map(xxhash.xxh64_digest, [END_WORD, END_WORD, *tokens_of(text)]))
+    return list(map(b"".join, zip(hashes, hashes[1:], hashes[2:])))
 
 
-def count_words(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """``word, uses`` over all training documents."""
+def count_triples(docs: DataFrame, training: Column, tuning: Column, text: str = "text") -> DataFrame:
+    """``gram, main, tune``: every triple of all documents, with its uses in the training
+    documents outside and inside ``tuning``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts: list[Counter] = [Counter(), Counter(), Counter()]
 
         def taken() -> Iterator[pa.RecordBatch]:
-            yield from pa.table([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                ["word", "uses"]).to_batches(max_chunksize=50_000)
-            counts.clear()
+            for fold, found in enumerate(counts):
+                uses, none = pa.array(found.values(), pa.int64()), pa.array(np.zeros(len(found), np.int64))
+                yield from pa.table([pa.array(found.keys(), pa.binary()), uses if fold == 1 else none, uses if fold == 2 else none],
+                                    ["gram", "main", "tune"]).to_batches(max_chunksize=50_000)
+                found.clear()
 
         for batch in batches:
-            for text_ in batch.column(0):
-                counts.update(tokens_of(text_.as_py()))
-                if len(counts) > OPEN_WORDS:
+            for text_, fold in zip(*batch.columns, strict=True):
+                counts[fold.as_py()].update(triples_of(text_.as_py()))
+                if sum(map(len, counts)) > OPEN_TRIPLES:
                     yield from taken()
         yield from taken()
 
-    return docs.where(training).select(text).mapInArrow(run, "word binary, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
+    fold = F.when(training & tuning, 2).when(training, 1).otherwise(0)
+    return (docs.select(text, fold.alias("fold")).mapInArrow(run, "gram binary, main bigint, tune bigint")
+            .groupBy("gram").agg(F.sum("main").alias("main"), F.sum("tune").alias("tune")))
 
 
-def count_class_sequences(docs: DataFrame, classes: dict[bytes, int], tuning: Column, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """How often each three classes follow each other, outside and inside ``tuning``."""
-    empty, size = ClassModel(classes, np.empty(0), np.empty(0)), CLASSES ** 3
-
-    def run(batches):
-        counts = np.zeros((2, size), np.int64)
-        for batch in batches:
-            for text_, tune in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                np.add.at(counts[int(tune)], empty.codes(tokens_of(text_)), 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["code", "main", "tune"])
-
-    found = (docs.select(text, tuning.alias("tuning")).mapInArrow(run, "code bigint, main bigint, tune bigint")
-             .groupBy("code").agg(F.sum("main").alias("main"), F.sum("tune").alias("tune")).toArrow())  # at most CLASSES^3 rows
-    out = np.zeros((2, size), np.int64)
-    out[:, found["code"].to_numpy()] = found["main"].to_numpy(), found["tune"].to_numpy()
-    return out[0].reshape([CLASSES] * 3), out[1].reshape([CLASSES] * 3)
-
-
-def estimates(counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Probabilities of a class after two, one and no words, and uniform ones; and the
-    bucket of each two-word context by its frequency. Where a context was never seen, the
-    next shorter one stands in."""
-    def share(part: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        total = part.sum(axis=-1, keepdims=True)
-        return np.where(total > 0, part / np.maximum(total, 1), shorter)
-
-    uniform = np.full(CLASSES, 1 / CLASSES)
-    one = share(counts.sum(axis=(0, 1)), uniform)
-    two = share(counts.sum(axis=0), one)
-    three = share(counts, two)
-    buckets = np.log2(counts.sum(axis=2) + 1).astype(int)
-    return [np.broadcast_to(p, counts.shape) for p in (three, two, one, uniform)], buckets
-
-
-def learn_weights(main: np.ndarray, tune: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Mixture weights per bucket that make the counts ``tune`` most likely."""
-    orders, buckets = estimates(main)
-    at = np.nonzero(tune)
-    parts, times, bucket = np.stack([p[at] for p in orders]), tune[at], buckets[at[:2]]
-    weights = np.full((64, len(orders)), 1 / len(orders))
+def learn_weights(bucket: np.ndarray, ratio: np.ndarray, times: np.ndarray, steps: int = 50) -> np.ndarray:
+    """The weight of the longer context per bucket that makes the tuning counts most likely.
+    ``ratio`` is the share after the longer context by the probability after the shorter."""
+    weights = np.full(BUCKETS, 0.5)
     for _ in range(steps):
-        shares = weights[bucket].T * parts
-        shares *= times / shares.sum(axis=0)
-        # One pseudo-count keeps every order possible and leaves empty buckets uniform.
-        gained = np.stack([np.bincount(bucket, s, minlength=64) for s in shares], axis=1) + 1 / len(orders)
-        weights = gained / gained.sum(axis=1, keepdims=True)
+        longer = weights[bucket] * ratio
+        # One pseudo-count on each side keeps both possible.
+        gained = np.bincount(bucket, times * longer / (longer + 1 - weights[bucket]), BUCKETS) + 1
+        weights = gained / (np.bincount(bucket, times, BUCKETS) + 2)
     return weights
 
 
-def train_classes(docs: DataFrame, words: DataFrame, training: Column, key: str, text: str) -> ClassModel:
-    frequent = words.where(F.col("word") != F.lit(END_WORD)).orderBy(F.desc("uses"), "word").limit(CLASSES - 2).collect()
-    classes = {END_WORD: END} | {bytes(r["word"]): i for i, r in enumerate(frequent, 2)}
+def _part(first: int, words: int) -> Column:
+    return F.substring("gram", first * HASH_BYTES + 1, words * HASH_BYTES)
+
+
+def _bucket(count: Column) -> Column:
+    return F.floor(F.log2(F.greatest(count, F.lit(1)))).cast("int")
+
+
+def interpolate(grams: DataFrame, shorter: DataFrame, words: int) -> DataFrame:
+    """``gram, uses, p_main, p`` of sequences of so many words, from their counts and the
+    same columns of sequences with one word less. ``uses`` are those of the last word;
+    ``p_main`` leaves the tuning documents out."""
+    keyed = grams.withColumns({"context": _part(0, words - 1), "rest": _part(1, words - 1)})
+    contexts = keyed.groupBy("context").agg(F.sum("main").alias("context_main"), F.sum(F.col("main") + F.col("tune")).alias("context_all"))
+    joined = saved(keyed.join(contexts, "context").join(shorter.withColumnRenamed("gram", "rest"), "rest").drop("context", "rest"), f"sequences-{words}")
+
+    share = F.col("main") / F.greatest("context_main", F.lit(1))
+    ratio = F.when(F.col("main") > 0, F.round(RATIO_STEPS * F.log2(share / F.col("p_main")))).cast("int")
+    seen = (joined.where("tune > 0 and context_main > 0").groupBy(_bucket(F.col("context_main")).alias("bucket"), ratio.alias("ratio"))
+            .agg(F.sum("tune").alias("times")).collect())  # some hundred rows per bucket
+    weights = learn_weights(np.array([r.bucket for r in seen], np.int64),
+                            np.array([0.0 if r.ratio is None else 2.0 ** (r.ratio / RATIO_STEPS) for r in seen]),
+                            np.array([r.times for r in seen], np.float64))
+    table = F.array(*map(F.lit, weights.tolist()))
+
+    def mixed(uses: Column, context: Column, p: Column) -> Column:
+        weight = F.when(context > 0, F.get(table, _bucket(context))).otherwise(0.0)
+        return weight * uses / F.greatest(context, F.lit(1)) + (1 - weight) * p
+
+    return joined.select("gram", "uses", mixed(F.col("main"), F.col("context_main"), F.col("p_main")).alias("p_main"),
+                         mixed(F.col("main") + F.col("tune"), F.col("context_all"), F.col("p")).alias("p"))
+
+
+def triple_likelihoods(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int, int]:
+    """``gram, uses, p`` of every triple of all documents; the number of training tokens
+    and that of different ones."""
     tuning = F.pmod(F.xxhash64(F.col(key)), F.lit(TUNING_PARTS)) == 0
-    main, tune = count_class_sequences(docs.where(training), classes, tuning, text)
-    weights = learn_weights(main, tune)
-    orders, buckets = estimates(main + tune)
-    mixed = sum(p * weights[buckets][..., i:i + 1] for i, p in enumerate(orders))
-    return ClassModel(classes, np.log10(mixed).astype(np.float32).ravel(), weights)
+    triples = saved(count_triples(docs, training, tuning, text), "triples")
+    sums = [F.sum(c).alias(c) for c in ("main", "tune")]
+    pairs = saved(triples.groupBy(_part(1, 2).alias("gram")).agg(*sums), "pairs")
+    single = saved(pairs.groupBy(_part(1, 1).alias("gram")).agg(*sums).withColumn("uses", F.col("main") + F.col("tune")), "words")
+    n_main, once_main, total, once, distinct = (int(x or 0) for x in single.agg(
+        F.sum("main"), F.count_if(F.col("main") == 1), F.sum("uses"), F.count_if(F.col("uses") == 1), F.count_if(F.col("uses") > 0)).first())
+
+    def alone(uses: Column, n: int, n_once: int) -> Column:
+        unseen = min(max(n_once, 1) / n, 0.5) if n else 1.0
+        return F.when(uses > 0, uses * ((1 - unseen) / max(n, 1))).otherwise(unseen)
+
+    one = single.select("gram", "uses", alone(F.col("main"), n_main, once_main).alias("p_main"), alone(F.col("uses"), total, once).alias("p"))
+    return interpolate(triples, interpolate(pairs, one, 2), 3).drop("p_main"), total, distinct
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,34 +142,18 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
 
     Scores are log10 probabilities of the whole text; ``base_score`` is that of single
     words with one added to each count. The model learns from the rows where ``training``
-    holds. A null or empty text is its end alone. With no training rows all classes are
-    equally likely and every word is unseen. ``docs`` has to come from files.
+    holds. A null or empty text is its end alone. With no training rows every word is the
+    unseen one. ``docs`` has to come from files.
     """
-    words = saved(count_words(docs, training, text), "word-uses")
-    model = train_classes(docs, words, training, key, text)
-    rare = ~F.col("word").isin(list(model.classes))
-    total, distinct, n_rare, once = (int(x or 0) for x in words.agg(
-        F.sum("uses"), F.count("*"), F.sum(F.when(rare, F.col("uses"))), F.count(F.when(rare & (F.col("uses") == 1), 1))).first())
-    unseen = min(max(once, 1) / max(n_rare, 1), 0.5) if n_rare else 1.0
-
-    def make_split():
-        table, codes = model.log10, model.codes
-
-        def split(text_):
-            tokens = tokens_of(text_)
-            return tokens, float(table[codes(tokens)].sum(dtype=np.float64))
-
-        return split
-
-    uses = F.coalesce("uses", F.lit(0))
-    share = F.when(~rare, 0.0).when(uses == 0, float(np.log10(unseen))).otherwise(
-        F.log10(uses) + float(np.log10(max(1 - unseen, 1e-300) / max(n_rare, 1))))
-    valued = (with_word_values(word_blocks(docs, make_split, key, text), words)
-              .withColumns({"n_tokens": F.lit(1), "n_known": (uses > 0).cast("int"),
-                            "base_score": F.log10((uses + 1) / F.lit(float(total + distinct + 1))), "share": share}))
-    return sum_by_document(valued, ["n_tokens", "n_known", "base_score", "share"]).select(
+    likelihoods, total, distinct = triple_likelihoods(docs, training, key, text)
+    values = likelihoods.select(F.col("gram").alias("word"), "uses", F.log10("p").alias("score"))
+    blocks = word_blocks(docs, lambda: lambda text_: (triples_of(text_), 0.0), key, text, BLOCK_CHARS)
+    valued = with_word_values(blocks, values).withColumns({
+        "n_tokens": F.lit(1), "n_known": (F.col("uses") > 0).cast("int"),
+        "base_score": F.log10((F.col("uses") + 1) / F.lit(float(total + distinct + 1)))})
+    return sum_by_document(valued, ["n_tokens", "n_known", "base_score", "score"]).select(
         "doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(total).cast("long").alias("train_tokens"),
-        "base_score", (F.col("extra") + F.col("share")).alias("score"))
+        "base_score", "score")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _about(ids: list, extra: list) -> bytes:
 
 
 def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None], tuple[list, float]]],
-                key: str = "doc_id", text: str = "text") -> DataFrame:
+                key: str = "doc_id", text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``word, block, docs`` and, in one more row per block, ``about``.
 
     ``make_split`` runs once per task. The function it returns gives a text's words and
@@ -83,7 +83,7 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows.append(row)
                 size += len(row[1] or "")
-                if len(rows) == BLOCK_DOCS or size >= BLOCK_CHARS:
+                if len(rows) == BLOCK_DOCS or size >= block_chars:
                     yield from emit(block, rows, split)
                     rows, size, block = [], 0, block + 1
         if rows:

@@ -37,19 +37,28 @@ def test_given_tables(spark, data_root, folder):
 def test_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.3, 60) % 500) for _ in range(80)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    words = lm.count_words(docs, F.lit(True)).cache()
-    model = lm.train_classes(docs, words, F.lit(True), "doc_id", "text")
-    np.testing.assert_allclose((10.0 ** model.log10.reshape([lm.CLASSES] * 3)).sum(axis=2), 1, rtol=1e-4)
-    np.testing.assert_allclose(model.weights.sum(axis=1), 1)
-    # The score follows the order of the words, and adds up over all known words and an unseen one.
-    known = [bytes(r.word).decode() for r in words.collect() if bytes(r.word) != lm.END_WORD]
-    tests = spark.createDataFrame([(i, w, False) for i, w in enumerate([*known, "unseen"], 1000)] , "doc_id long, text string, t boolean")
-    rows = lm.score_documents(docs.withColumn("t", F.lit(True)).union(tests), F.col("t")).where("doc_id >= 1000").collect()
-    c = model.log10.reshape([lm.CLASSES] * 3)
-    total = sum(10 ** (r.score - c[lm.END, model.classes.get(w.encode(), lm.RARE), lm.END])
-                for r, w in zip(sorted(rows), [*known, "unseen"], strict=True))
-    assert total == pytest.approx(1 - 10.0 ** c[lm.END, lm.END, lm.END], rel=1e-3)
+    known = sorted({w for t in texts for w in t.split()})
+    often, rare, new = "w1 w2", " ".join(texts[5].split()[20:22]), "w1 never"
+    # Every known word, an unseen one and the end after each context, in rows that are not trained on.
+    tests = [f"{c} {w}" for c in (often, rare, new) for w in [*known, "unseen", ""]]
+    docs = spark.createDataFrame([(i, t, i < 80) for i, t in enumerate(texts + tests)], "doc_id long, text string, t boolean")
+    rows, total, distinct = lm.triple_likelihoods(docs, F.col("t"))
+    assert (total, distinct) == (80 * 61, len(known) + 1)
+    p = {bytes(r.gram): r.p for r in rows.collect()}
+    for context in (often, rare, new):
+        # "never" and "unseen" are both the unseen word; only one of them follows a context.
+        grams = {lm.triples_of(f"{context} {w}")[2] for w in [*known, "unseen", ""]}
+        assert len(grams) == len(known) + 2
+        assert sum(p[g] for g in grams) == pytest.approx(1, rel=1e-9)
+
+
+def test_pairs_of_rare_words_count(spark):
+    texts = [f"left{i} right{i}" for i in range(300) for _ in range(2)]
+    tests = ["left7 right7", "left7 right8"]
+    docs = spark.createDataFrame([(i, t, i < 600) for i, t in enumerate(texts + tests)], "doc_id long, text string, t boolean")
+    seen, mixed = sorted(lm.score_documents(docs, F.col("t")).where("doc_id >= 600").collect())
+    assert seen.base_score == pytest.approx(mixed.base_score)
+    assert seen.score > mixed.score + 1
 
 
 def test_odd_rows(spark):
