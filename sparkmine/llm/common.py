@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmine.session import new_run_dir, table_path
 
 SLICE_ROWS = 1024
+SLICE_BYTES = 4 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -30,17 +31,27 @@ def read_bytes(path: str) -> bytes:
         return f.read()
 
 
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Parts of a batch with few rows and, unless a single row is larger, few bytes: Python
+    values of whole texts take several times their size. An empty batch is its own part."""
+    if len(batch) > SLICE_ROWS or (len(batch) > 1 and batch.nbytes > SLICE_BYTES):
+        half = len(batch) // 2
+        yield from slices(batch.slice(0, half))
+        yield from slices(batch.slice(half))
+    else:
+        yield batch
+
+
 def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function over Arrow batches. ``make`` runs once per task, so what it
     builds (a tokenizer, a cache, a running total) serves all the task's batches; the
-    function it returns maps one Arrow array to another of the same length. It gets few
-    rows at a time, since Python values of whole texts take several times their size."""
+    function it returns maps one Arrow array to another of the same length. It gets one of
+    the :func:`slices` at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = make()
         for batch in batches:
-            for at in range(0, max(1, len(batch)), SLICE_ROWS):
-                yield apply(batch.slice(at, SLICE_ROWS))
+            yield from map(apply, slices(batch))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returnType=returns)
