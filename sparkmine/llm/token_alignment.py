@@ -20,7 +20,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,38 +66,43 @@ class Aligner:
         self.space, self.width = self.b.piece_to_id(SPACE), self.b.get_piece_size()
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode()
                         for i in range(self.width)]
-
-    def align(self, unit: str) -> tuple[int, int, int, str, list[int]] | None:
-        """Tokens of each side, groups, their text form and the linked pairs of a unit that
-        starts with a space. None if one side does not give back its bytes."""
-        a = self.a.encode_ordinary(unit)
-        b = self.b.encode(unit[1:]) or [self.space]  # the piece model adds the first space
-        a_parts, b_parts = [self.a.decode_single_token_bytes(i) for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == unit.encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        i = j = i_group = j_group = 0
-        pairs, groups = [], []
-        while i < len(a):
-            pairs.append(a[i] * self.width + b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[i_group:i]))}|{','.join(map(str, b[j_group:j]))}")
-                i_group, j_group = i, j
-        return len(a), len(b), len(groups), ";".join(groups), pairs
+        self.a_bytes = list(map(self.a.decode_single_token_bytes, range(self.a.n_vocab)))
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, parts))) for parts in (self.a_bytes, self.b_bytes))
+        # Each id as text, with what follows it inside a group and at its side's end.
+        self.a_words, self.b_words = (np.array([[f"{i}{mark}" for i in range(len(parts))] for mark in marks], object)
+                                      for parts, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")))
+
+    def _same_bytes(self, unit: str, a: list[int], b: list[int]) -> bool:
+        return b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == unit.encode()
+
+    def align(self, units: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For units that each start with a space: tokens of both sides, groups and links;
+        the groups as text; and the linked pairs of all units in turn. A unit has nothing
+        if one side does not give back its bytes."""
+        # The piece model adds the first space itself.
+        sides = [(a, b or [self.space]) for a, b in zip(map(self.a.encode_ordinary, units), self.b.encode([u[1:] for u in units], num_threads=1), strict=True)]
+        sides = [ids if self._same_bytes(unit, *ids) else ([], []) for unit, ids in zip(units, sides, strict=True)]
+        n_a, n_b = np.array([(len(a), len(b)) for a, b in sides], np.int64).reshape(-1, 2).T
+        a, b = (np.fromiter(chain.from_iterable(ids[side] for ids in sides), np.int64) for side in (0, 1))
+        # Both sides cover the same bytes, so places in the units' joined bytes compare.
+        a_end, b_end = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        first, last = np.searchsorted(b_end, a_end - self.a_sizes[a], "right"), np.searchsorted(b_end, a_end)
+        links = last - first + 1
+        linked = np.repeat(a * self.width, links) + b[np.repeat(first - (links.cumsum() - links), links) + np.arange(links.sum())]
+        a_closes, b_closes = np.isin(a_end, b_end), np.isin(b_end, a_end)
+        unit_of = np.repeat(np.arange(len(units)), n_a)
+        sizes = np.stack([n_a, n_b, *(np.bincount(unit_of, w, len(units)).astype(np.int64) for w in (a_closes, links))], axis=1)
+
+        group = np.concatenate([2 * (a_closes.cumsum() - a_closes), 2 * (b_closes.cumsum() - b_closes) + 1])
+        words = np.concatenate([self.a_words[a_closes.astype(int), a], self.b_words[b_closes.astype(int), b]])[group.argsort(kind="stable")].tolist()
+        return sizes, ["".join(words[i:j])[:-1] for i, j in pairwise([0, *(n_a + n_b).cumsum().tolist()])], linked
 
 
 def aligned_block(aligner: Aligner, units: dict[str, int], ids: list[int | None], texts: list[np.ndarray], parts: int) -> tuple[dict, list[tuple]]:
     """The documents of a block, given as the numbers of their units, and its runs: pairs in
     ascending order, how many documents link each, which ones, and how often."""
-    found = [aligner.align(unit) for unit in units]
-    known = np.array([f is not None for f in found], bool)
-    texts = [codes if known[codes].all() else codes[:0] for codes in texts]
-    found = [f or (0, 0, 0, "", []) for f in found]
-    forms = [f[3] for f in found]
-    sizes = np.array([f[:3] + (len(f[4]),) for f in found], np.int64).reshape(-1, 4)
+    sizes, forms, linked = aligner.align(list(units))
+    texts = [codes if sizes[codes, 0].all() else codes[:0] for codes in texts]
     documents = {"doc_id": ids, **{name: [int(column[codes].sum()) for codes in texts] for name, column in zip(COUNTS, sizes.T, strict=True)},
                  "groups": [sha256(";".join(map(forms.__getitem__, codes.tolist())).encode()).hexdigest() if len(codes) else "" for codes in texts]}
 
@@ -108,7 +113,6 @@ def aligned_block(aligner: Aligner, units: dict[str, int], ids: list[int | None]
     links = sizes[unit, 3]
     starts = np.cumsum(sizes[:, 3]) - sizes[:, 3]
     at = np.repeat(starts[unit] - (np.cumsum(links) - links), links) + np.arange(links.sum())
-    linked = np.array([p for f in found for p in f[4]], np.int64)
     used = np.zeros(len(linked), bool)
     used[at] = True
     pairs, which = np.unique(linked[used], return_inverse=True)
