@@ -23,7 +23,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.common import batch_udf, id_lists, list_slices, read_bytes, read_table, tokenizer_file
@@ -39,7 +39,7 @@ COARSE_UNITS = " *[^ ]+| +"
 NO_RANK = np.iinfo(np.int32).max
 SHORT = 64  # characters up to which pre-tokens are merged side by side
 SIDE_BY_SIDE = 16_384
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 
 
 class Vocabulary:
@@ -256,6 +256,30 @@ def _segmented(units: list[str], states: np.ndarray, dropout: float, whole: _Rem
     return out
 
 
+class _Encoder:
+    """Encodes whole texts, each with its own start for the hashes that choose the skips."""
+
+    def __init__(self, model: bytes, dropout: float):
+        self.vocabulary, self.dropout = Vocabulary(model), dropout
+        self.whole, self.skipped = _Remembered(self.vocabulary), _Remembered(self.vocabulary)
+
+    def encode(self, texts: list[str | None], starts: np.ndarray) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        units = [self.vocabulary.units.findall(" " + text) if text else [] for text in texts]
+        lengths = list(map(len, units))
+        places = np.concatenate([np.empty(0, np.uint64), *(np.arange(n, dtype=np.uint64) for n in lengths)])
+        states = _mixed(np.repeat(starts.view(np.uint64), lengths) + places)
+        ids = _segmented(list(chain.from_iterable(units)), states, self.dropout, self.whole, self.skipped)
+        return [b"".join(ids[a:b]) for a, b in pairwise(np.cumsum([0, *lengths]).tolist())]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist()))[1:]
+
+
+def _start(seed: int, key: str, text: str) -> Column:
+    return F.struct(F.col(text).alias("text"), F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("start"))
+
+
 def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id", into: str = "ids",
            dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add ``into``, the piece ids of each whole text.
@@ -267,24 +291,10 @@ def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id",
     proto = read_bytes(model)
 
     def make():
-        vocabulary = Vocabulary(proto)
-        whole, skipped = _Remembered(vocabulary), _Remembered(vocabulary)
-        find = vocabulary.units.findall
-
-        def apply(batch: pa.Array) -> pa.Array:
-            texts, starts = batch.field("text").to_pylist(), batch.field("start").to_numpy().view(np.uint64)
-            units = [find(" " + text) if text else [] for text in texts]
-            lengths = list(map(len, units))
-            places = np.concatenate([np.empty(0, np.uint64), *(np.arange(n, dtype=np.uint64) for n in lengths)])
-            states = _mixed(np.repeat(starts, lengths) + places)
-            ids = _segmented(list(chain.from_iterable(units)), states, dropout, whole, skipped)
-            return id_lists([b"".join(ids[a:b]) for a, b in pairwise(np.cumsum([0, *lengths]).tolist())])
+        encoder = _Encoder(proto, dropout)
+        return lambda batch: id_lists(encoder.encode(batch.field("text").to_pylist(), batch.field("start").to_numpy()))
 
-        return apply
-
-    start = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
-    return docs.withColumn(into, batch_udf(make, "array<int>")(
-        F.struct(F.col(text).alias("text"), start.alias("start"))))
+    return docs.withColumn(into, batch_udf(make, "array<int>")(_start(seed, key, text)))
 
 
 def decode(encoded: DataFrame, model: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -292,24 +302,31 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", into: str = "decode
     proto = read_bytes(model)
 
     def make():
-        bytes_of = Vocabulary(proto).bytes_of
-
-        def apply(batch: pa.Array) -> pa.Array:
-            return pa.array([None if row is None else b"".join(map(bytes_of.__getitem__, row.tolist()))[1:].decode(errors="replace")
-                             for row in list_slices(batch)], pa.string())
-
-        return apply
+        encoder = _Encoder(proto, 0.0)
+        return lambda batch: pa.array([None if row is None else encoder.decode(row).decode(errors="replace") for row in list_slices(batch)], pa.string())
 
     return encoded.withColumn(into, batch_udf(make, "string")(ids))
 
 
-def encode_checked(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_checked(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``doc_id, n_tokens, lossless, ids``: every whole text under merge-dropout, with the
     proof that its ids decode to it. A null text counts as empty."""
-    known = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    return decode(encode(known, model), model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"), "ids")
+    proto = read_bytes(model)
+
+    def make():
+        encoder = _Encoder(proto, dropout)
+
+        def apply(batch: pa.Array) -> pa.Array:
+            texts = batch.field("text").to_pylist()
+            ids = id_lists(encoder.encode(texts, batch.field("start").to_numpy()))
+            same = [encoder.decode(row) == (text or "").encode() for row, text in zip(list_slices(ids), texts, strict=True)]
+            return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "lossless"])
+
+        return apply
+
+    checked = batch_udf(make, "ids array<int>, lossless boolean")(_start(seed, key, text))
+    return docs.select(F.col(key).alias("doc_id"), checked.alias("checked")).select(
+        "doc_id", F.size("checked.ids").cast("long").alias("n_tokens"), "checked.lossless", "checked.ids")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

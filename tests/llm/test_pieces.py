@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from sparkmine.llm import pieces
 from sparkmine.llm.common import tokenizer_file
@@ -75,3 +76,12 @@ def test_whole_documents(spark, data_root, model):
     got = pieces.encoded_documents(spark, os.path.join(data_root, "odd")).toPandas()
     assert got.lossless.all()
     assert (got.n_tokens == got.ids.map(len)).all()
+
+
+def test_checked_encoding_is_the_same_and_keeps_odd_rows(spark, model):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)) + [(None, "no id"), (3, "same id")], "doc_id long, text string")
+    docs = docs.withColumns({c: F.lit("clash") for c in ("ids", "start", "checked", "lossless")})
+    got = pieces.encode_checked(docs, model).collect()
+    assert all(r.lossless for r in got)
+    assert sorted(map(repr, ((r.doc_id, r.ids) for r in got))) == sorted(map(repr, ((r.doc_id, r.ids) for r in pieces.encode(docs, model).collect())))
+    assert pieces.encode_checked(docs.where("false"), model).count() == 0
