@@ -261,6 +261,27 @@ def kmeans(points: DataFrame, init: Centers, max_iter: int = 20, tol: float = 1e
     return out[0]
 
 
+def kmeans_random_init(points: DataFrame, k: int, seeds: Sequence[int], id_col: str = "point_id",
+                       features: str = "features") -> dict[int, tuple[list[int], Centers]]:
+    """For each seed, ``k`` distinct vectors drawn at random, each equally likely: the ids
+    that represent them, the lowest of each vector, and the centres.
+
+    The draw takes the lowest hashes of seed and id, so it depends neither on row order nor
+    on repeated rows. Fails if there are fewer than ``k`` distinct vectors.
+    """
+    reps = points.groupBy(F.transform(features, lambda x: x + F.lit(0.0)).alias("v")).agg(F.min(id_col).alias("id"))
+    drawn = (reps.select("id", "v", F.explode(F.array(*map(F.lit, seeds))).alias("seed"))
+             .withColumn("n", F.row_number().over(Window.partitionBy("seed").orderBy(F.xxhash64("seed", "id"), "id")))
+             .where(F.col("n") <= k).orderBy("seed", "n").collect())
+    if len(drawn) < k * len(seeds):
+        raise ValueError(f"fewer than {k} distinct vectors")
+    out = {}
+    for i, seed in enumerate(sorted(seeds)):
+        mine = drawn[i * k:(i + 1) * k]
+        out[seed] = [r["id"] for r in mine], Centers(list(range(k)), [list(r["v"]) for r in mine])
+    return out
+
+
 def kmeans_init(points: DataFrame, k: int, id_col: str = "point_id", features: str = "features") -> DataFrame:
     """``cluster_id, <id_col>, center``: k distinct vectors with the lowest ids.
 

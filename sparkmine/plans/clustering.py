@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,7 @@ SEED_K = 12
 OUTLIER_SHARE = 0.01
 COST_KS = range(2, 13)
 RESUME_STOP_AFTER = 5
+RESTART_SEEDS = (1, 2, 3, 4, 5)
 
 _STATE = T.StructType([
     T.StructField("cluster_id", T.IntegerType()),
@@ -349,3 +351,29 @@ def points_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "points-clean")
     ingest_points(spark, table_path(data_dir, "points"), f"{out}/points", f"{out}/quarantine")
     return read_back(spark, f"{out}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("points"))
+
+
+def restart_clustering(points: DataFrame, output_path: str, k: int = SEED_K, seeds: Sequence[int] = RESTART_SEEDS) -> DataFrame:
+    """Job: run k-means from several random sets of starting centres, all runs sharing each
+    pass, and write ``centers`` and ``assignments`` of the one with the lowest cost.
+
+    Returns one row per seed. Costs within 1e-9 of each other are equal; then the lowest
+    seed is the best.
+    """
+    spark, points = points.sparkSession, points.select("point_id", "features").persist()
+    try:
+        starts = km.kmeans_random_init(points, k, seeds)
+        runs = km.kmeans_many(points, {seed: centers for seed, (_, centers) in starts.items()}, MAX_ITER, TOLERANCE)
+        final = km.assignment_stats(points, {seed: run.centers for seed, run in runs.items()})
+        least = min(step.sse for step in final.values())
+        best = min(seed for seed, step in final.items() if step.sse <= least * (1 + 1e-9))
+        km.kmeans_assign(points, runs[best].centers).select("point_id", "cluster_id", "distance").write.parquet(f"{output_path}/assignments")
+        runs[best].centers.to_df(spark, final[best].sizes).write.parquet(f"{output_path}/centers")
+    finally:
+        points.unpersist()
+    rows = [(seed, starts[seed][0], run.iterations, run.converged, float(final[seed].sse), seed == best) for seed, run in sorted(runs.items())]
+    return spark.createDataFrame(rows, "seed int, start_ids array<bigint>, iterations int, converged boolean, total_sse double, best boolean")
+
+
+def kmeans_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restart_clustering(valid_points(spark, data_dir), run_dir(spark, "kmeans-restarts"))

@@ -15,10 +15,11 @@ from sparkmine.operators import lines as ln
 from sparkmine.operators import sketches
 from sparkmine.operators import text as tx
 from sparkmine.operators.ordering import write_sorted
+from sparkmine.operators.similarity import similar_documents
 from sparkmine.plans.common import read_back, run_dir
 from sparkmine.session import table_path
 from sparkmine.sources import schemas
-from sparkmine.sources.io import read_named, read_table, write_table
+from sparkmine.sources.io import read_lines, read_named, read_table, write_table
 
 # Parameters of the example searches run by the named queries.
 BOOLEAN_ALL_OF = ("taethpasel", "saeth")
@@ -26,6 +27,7 @@ BOOLEAN_NONE_OF = ("hilostjoix",)
 PHRASE = "taethpasel tumka"
 SEARCH_QUERY = "rosvin tumka pavoros"
 INDEX_PARTS = 8
+SIMILAR_FILES = 5
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,22 @@ def export_sorted_index(spark: SparkSession, input_path: str, output_path: str,
     return write_sorted(index, output_path, [F.col("term").asc()], parts, position="position")
 
 
+def find_similar_files(spark: SparkSession, input_path: str, output_path: str, k: int = SIMILAR_FILES) -> str:
+    """Job: write, for each file, the ``k`` files most like it by tf-idf cosine similarity."""
+    src = read_table(spark, input_path, schema=schemas.CORPUS_LINES)
+    n_files = ln.file_names(src).select(F.count(F.lit(1))).scalar()
+    weights = tx.tf_idf(tx.term_frequency(tx.tokenize(ln.distinct_lines(src))), n_files)
+    found = similar_documents(weights, k)
+    return write_table(found.select(F.col("doc").alias("file_name"), "rank", F.col("other").alias("similar_file"), "similarity"), output_path, mode="overwrite")
+
+
+def ingest_text_files(spark: SparkSession, input_path: str, output_path: str) -> str:
+    """Job: read text files of any size, in folders named ``file_name=...``, into a table of
+    lines with their byte positions."""
+    found = read_lines(spark, input_path, "file_name string")
+    return write_table(found.select("file_name", "byte_offset", "line"), output_path, mode="overwrite")
+
+
 # ---- named queries -------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +190,11 @@ def ranked_search_tfidf(spark: SparkSession, data_dir: str, query: str = SEARCH_
     return tx.rank_files(tf_idf_per_file(spark, data_dir), query)
 
 
+def similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five files most like each file in wording."""
+    return read_back(spark, find_similar_files(spark, table_path(data_dir, "corpus_lines"), run_dir(spark, "similar-files")))
+
+
 def top_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.top_terms_per_file(term_frequency(spark, data_dir))
 

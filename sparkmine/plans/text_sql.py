@@ -97,6 +97,21 @@ s AS (SELECT file_name, sum(tf_idf) AS score FROM w JOIN q USING (term) GROUP BY
 SELECT CAST(row_number() OVER (ORDER BY score DESC, file_name) AS INTEGER) AS rank, file_name, score
 FROM s QUALIFY rank <= 10"""
 
+SIMILAR_FILES_SQL = f"""
+WITH w AS ({TF_IDF_SQL}),
+u AS (SELECT term, file_name, tf_idf / sqrt(sum(tf_idf * tf_idf) OVER (PARTITION BY file_name)) AS u FROM w WHERE tf_idf > 0),
+s AS (SELECT a.file_name, b.file_name AS similar_file, round(sum(a.u * b.u), 9) AS similarity
+      FROM u a JOIN u b ON a.term = b.term AND a.file_name <> b.file_name GROUP BY ALL)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY similarity DESC, similar_file) AS INTEGER) AS rank,
+       similar_file, similarity
+FROM s WHERE similarity > 0 QUALIFY rank <= 5"""
+
+LINE_POSITIONS_SQL = _PREFIX + """
+SELECT file_name,
+       CAST(coalesce(sum(strlen(coalesce(line, '')) + 1) OVER (PARTITION BY file_name ORDER BY byte_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_offset, coalesce(line, '') AS line
+FROM lines"""
+
 TOP_TERMS_PER_FILE_SQL = _PREFIX + """
 SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY tf DESC, term) AS INTEGER) AS rank,
        term, tf

@@ -6,7 +6,7 @@ can read its own output back, which also cuts the lineage of iterative work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,31 @@ def read_text(spark: SparkSession, path: str, whole_file: bool = True) -> DataFr
             .select("doc_id", (F.col("pos") + 1).cast("long").alias("line_no"), "text"))
 
 
+def read_lines(spark: SparkSession, path: str, partitions: str = "") -> DataFrame:
+    """Text files of any size, one row per line: ``file_path, byte_offset, line``.
+
+    A line ends at a newline and nowhere else, so a carriage return stays in the text; the
+    newline that ends a file starts no further line. ``byte_offset`` is the 0-based position
+    of a line's first byte. Columns given by folder names (``name=value``) are declared in
+    ``partitions``, such as ``"day string"``, and kept.
+
+    Spark reads a large file in splits, each by its own task. A line's position is the
+    length of all splits before its own, plus the lines before it in the split. Only one
+    number per split is added up by file.
+    """
+    keep = [f.name for f in T.StructType.fromDDL(partitions).fields] if partitions else []
+    raw = spark.read.schema(", ".join(["value string", *filter(None, [partitions])])).option("lineSep", "\n").text(path)
+    rows = raw.select(*keep, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_split"),
+                      F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line"),
+                      (F.octet_length("value") + 1).cast("long").alias("_bytes"))
+    before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("file_path", "_split").agg(F.sum("_bytes").alias("_total"))
+              .select("file_path", "_split", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy("file_path", "_split").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_inside", F.coalesce(F.sum("_bytes").over(inside), F.lit(0))).join(starts, ["file_path", "_split"])
+            .select(*keep, "file_path", (F.col("_start") + F.col("_inside")).alias("byte_offset"), "line"))
+
+
 def to_delimited_safe(df: DataFrame) -> DataFrame:
     """Turn nested columns into JSON strings so delimited formats can hold them."""
     cols: list[Column] = []

@@ -183,3 +183,26 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, reference):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), data_dir, reference)
+
+
+def test_random_restarts_keep_their_laws(spark, sf001, tmp_path):
+    points = q.valid_points(spark, sf001)
+    rows = {r.seed: r for r in q.restart_clustering(points, str(tmp_path / "a")).collect()}
+    again = {r.seed: r for r in q.restart_clustering(points.repartition(5).orderBy("features"), str(tmp_path / "b"), seeds=(2, 5)).collect()}
+    vectors = {r.point_id: tuple(r.features) for r in points.collect()}
+    lowest = {}
+    for i, v in vectors.items():
+        lowest[v] = min(i, lowest.get(v, i))
+    for row in rows.values():
+        assert len(row.start_ids) == len({vectors[i] for i in row.start_ids}) == 12
+        assert all(lowest[vectors[i]] == i for i in row.start_ids)
+        run = km.kmeans(points.select("features"), km.Centers(list(range(12)), [list(vectors[i]) for i in row.start_ids]), 20, 1e-4)
+        assert (run.iterations, run.converged) == (row.iterations, row.converged)
+    assert len({tuple(r.start_ids) for r in rows.values()}) == 5
+    assert all(again[s].start_ids == rows[s].start_ids and again[s].total_sse == pytest.approx(rows[s].total_sse) for s in again)
+    best = [r for r in rows.values() if r.best]
+    assert len(best) == 1 and best[0].total_sse == min(r.total_sse for r in rows.values())
+    written = spark.read.parquet(str(tmp_path / "a" / "assignments"))
+    assert written.agg({"distance": "sum"}).first()[0] == pytest.approx(best[0].total_sse)
+    with pytest.raises(ValueError):
+        km.kmeans_random_init(points.limit(5), 12, [1])
