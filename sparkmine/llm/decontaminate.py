@@ -116,7 +116,7 @@ def _covered():
 
 def find_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id: str = "doc_id",
                    item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Add ``hits`` to every document: ``n_words``, the sorted ``starts`` and ``ends`` of
+    """Add ``hits`` (replaced where it exists) to every document: ``n_words``, the sorted ``starts`` and ``ends`` of
     the passages found (in words), and ``items``, the ids of their items.
 
     Null texts have no words. Items without words match nothing. A window that several
@@ -124,19 +124,22 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_
     """
     windows = item_windows(items, item_id, text, window).cache()
     passes = max(1, -(-windows.count() // MAX_WINDOWS))
-    out = docs
+    # The documents' columns travel in one, so that no name can clash.
+    columns = [c for c in docs.columns if c != "hits"]
+    out = docs.select(F.struct(*columns).alias("row"))
     for i in range(passes):
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == i).collect()  # about MAX_WINDOWS rows
         frequency = word_frequencies(docs, sorted({w for r in part for w in r["words"].split()}), text)
-        out = out.withColumn(f"hits_{i}", _search(part, frequency)(text))
+        out = out.withColumn(f"hits_{i}", _search(part, frequency)(F.col("row")[text]))
     windows.unpersist()
     found = [F.col(f"hits_{i}") for i in range(passes)]
+    kept = [F.col("row")[c].alias(c) for c in columns]
     if passes == 1:
-        return out.withColumnRenamed("hits_0", "hits")
+        return out.select(*kept, found[0].alias("hits"))
     merged = {c: F.array_sort(F.flatten(F.array(*[f[c] for f in found]))) for c in ("starts", "ends")}
     items_ = F.array_sort(F.array_distinct(F.flatten(F.array(*[f["items"] for f in found]))))
-    return out.withColumn("hits", F.struct(found[0]["n_words"].alias("n_words"), merged["starts"].alias("starts"),
-                                           merged["ends"].alias("ends"), items_.alias("items"))).drop(*[f"hits_{i}" for i in range(passes)])
+    return out.select(*kept, F.struct(found[0]["n_words"].alias("n_words"), merged["starts"].alias("starts"),
+                                      merged["ends"].alias("ends"), items_.alias("items")).alias("hits"))
 
 
 def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:

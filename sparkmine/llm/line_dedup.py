@@ -13,6 +13,7 @@ half with another line get variants; all others cannot have a partner.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,9 +149,9 @@ def one_edit_apart(a: str, b: str) -> bool:
     return x[same + (len(x) >= len(y)):] == y[same + (len(y) >= len(x)):]
 
 
-def near_earlier(lines: DataFrame) -> DataFrame:
-    """``h1, h2`` of the lines that have an earlier line one edit away, from a table of
-    different lines: ``h1, h2, place, line``. Places differ."""
+def near_pairs(lines: DataFrame) -> DataFrame:
+    """``h1, h2, e1, e2``: lines with the earliest ones that share a variant with them and are
+    one edit away, from a table of different lines: ``h1, h2, place, line``."""
     keyed = lines.select("place", F.explode(variants(F.col("line"))).alias("v")).select("place", "v.key", "v.role")
     earliest = keyed.groupBy("key").agg(F.min(F.when(F.col("role") != SHORTENED, F.col("place"))).alias("whole"),
                                         F.min(F.when(F.col("role") == SHORTENED, F.col("place"))).alias("shortened"))
@@ -158,9 +159,28 @@ def near_earlier(lines: DataFrame) -> DataFrame:
              .select("place", F.when(F.col("role") == WHOLE, F.col("shortened")).otherwise(F.col("whole")).alias("earlier"))
              .where("earlier < place").distinct())
     check = batch_udf(lambda: lambda batch: pa.array([one_edit_apart(r["a"], r["b"]) for r in batch.to_pylist()], pa.bool_()), "boolean")
-    others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
+    others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"), F.col("h1").alias("e1"), F.col("h2").alias("e2"))
     return (pairs.join(lines, "place").join(others, "earlier")
-            .where(check(F.struct(F.col("line").alias("a"), F.col("earlier_line").alias("b")))).select("h1", "h2").distinct())
+            .where(check(F.struct(F.col("line").alias("a"), F.col("earlier_line").alias("b")))).select("h1", "h2", "e1", "e2"))
+
+
+def near_kept(lines: DataFrame) -> DataFrame:
+    """``h1, h2`` of the lines to remove: each is one edit away from an earlier line that
+    stays. ``lines`` holds different lines: ``h1, h2, place, line``.
+
+    A line without an earlier near line stays, and what is near it goes. The others had only
+    partners that do not stay for certain; they are decided among themselves in the next
+    round. A chain of lines that each change another word so keeps every text it holds.
+    """
+    rest, gone, line = lines, [], ["h1", "h2"]
+    while True:
+        pairs = saved(near_pairs(rest), "near-lines")
+        near = pairs.select(line).distinct()
+        gone.append(saved(pairs.join(near.toDF("e1", "e2"), ["e1", "e2"], "left_anti").select(line).distinct(), "lines-near-kept"))
+        undecided = saved(near.join(gone[-1], line, "left_anti"), "undecided-lines")
+        if undecided.isEmpty():
+            return reduce(DataFrame.unionByName, gone)
+        rest = saved(lines.join(undecided, line), "undecided-texts")
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -182,8 +202,10 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
     All columns stay; ``removed`` is added (and replaced where it exists): how many lines
     went. Lines are ordered by document id, then place in the document. White space
     inside a line does not count. Lines of fewer than ``MIN_WORDS`` words only go if they
-    are equal to an earlier one. Blank lines stay, as do empty documents and null texts. Rows without an id come last; rows that share an id
-    share its place, so a line at the same place in both stays in both.
+    are equal to an earlier one. Blank lines stay, as do empty documents and null texts. A line
+    that goes for being near another is one word away from a line that stays. Rows without
+    an id come last; rows that share an id share its place, so a line at the same place in
+    both stays in both.
     """
     base = docs.drop(removed)
     doc, mark = F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID)), F.xxhash64(F.col(text))
@@ -201,20 +223,25 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
     wanted = hash_filter(long.where(any_shared).select("h1"))
     texts = (base.select(doc.alias("doc"), F.explode(_lines_in(wanted, F.col(text))).alias("l")).select("doc", "l.*")
              .groupBy("h1", "h2").agg(F.min(place).alias("place"), F.any_value("line").alias("line")))
-    near = near_earlier(saved(texts, "line-texts")).withColumn("near", F.lit(True))
+    near = near_kept(saved(texts, "line-texts")).withColumn("near", F.lit(True))
 
     decided = first.select("h1", "h2", "first", "n").join(near, ["h1", "h2"], "left").where("near or n > 1")
     gone = saved(lines.join(decided, ["h1", "h2"]).where("near or place > first").groupBy("doc", "mark")
                  .agg(F.collect_list("no").alias("gone")), "removed-lines")
 
-    # Only documents that lose lines are joined; the others pass as they are.
-    marked = base.withColumns({"_doc": doc, "_mark": mark}).withColumn("_hit", _passes(hash_filter(gone.select("mark")), F.col("_mark")))
-    hit = marked.where("_hit").join(gone, (F.col("_doc") == F.col("doc")) & (F.col("_mark") == F.col("mark")), "left")
-    changed = hit.withColumns({text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(
-        _without(F.coalesce(text, F.lit("")), F.coalesce("gone", F.array().cast("array<int>")))),
-        removed: F.coalesce(F.size("gone"), F.lit(0))})
-    rest = marked.where("not _hit").withColumn(removed, F.lit(0))
-    return changed.select(*base.columns, removed).unionByName(rest.select(*base.columns, removed))
+    # Only documents that lose lines are joined; the others pass as they are. Their columns
+    # travel in one, so that no name can clash.
+    marked = base.select(F.struct(*base.columns).alias("row"), doc.alias("doc"), mark.alias("mark"))
+    marked = marked.withColumn("hit", _passes(hash_filter(gone.select("mark")), F.col("mark")))
+    hit = marked.where("hit").join(gone, ["doc", "mark"], "left")
+    whole = F.col("row")[text]
+    changed = F.when(F.col("gone").isNull(), whole).otherwise(_without(F.coalesce(whole, F.lit("")), F.coalesce("gone", F.array().cast("array<int>"))))
+
+    def columns(new: Column) -> list[Column]:
+        return [(new if c == text else F.col("row")[c]).alias(c) for c in base.columns]
+
+    return hit.select(*columns(changed), F.coalesce(F.size("gone"), F.lit(0)).alias(removed)).unionByName(
+        marked.where("not hit").select(*columns(whole), F.lit(0).alias(removed)))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,11 @@ def test_odd_rows_and_several_passes(spark, monkeypatch, tmp_path):
     empty = spark.createDataFrame([], "item_id long, text string")
     found = dc.find_benchmark(spark.createDataFrame(docs, "doc_id long, text string, other string"), empty).collect()
     assert len(found) == len(docs) and not any(r.hits["items"] for r in found)
+
+
+def test_columns_with_internal_names(spark):
+    docs = spark.createDataFrame([(1, "alpha beta gamma", "a", "b", "c")], "doc_id long, text string, hits string, hits_0 string, row string")
+    items = spark.createDataFrame([("x", "beta gamma")], "item_id string, text string")
+    got = dc.find_benchmark(docs, items).first()
+    assert (got.hits_0, got["row"], got.hits["items"]) == ("b", "c", ["x"])
+    assert dc.find_benchmark(docs.where("false"), items).count() == 0

@@ -19,24 +19,32 @@ def edits(x, y):
     return row[-1]
 
 
-def expected(docs):
-    """Each line compared with every earlier different line."""
-    order = {}
+def check(docs, got):
+    """Compare every line with all others: equal ones stay once, and a line that went
+    although it came first is one edit away from an earlier line that stays."""
+    order, kept = {}, set()
     for doc, text in docs:
         for no, line in enumerate((text or "").split("\n")):
             words = tuple(line.split())
             if words:
                 place = (doc is None, doc or 0, no)
                 order[words] = min(order.get(words, place), place)
-    long = {w: p for w, p in order.items() if len(w) >= ld.MIN_WORDS}
-    near = {w for w, p in long.items() if any(q < p and abs(len(w) - len(v)) < 2 and edits(w, v) == 1 for v, q in long.items())}
+    for _, _, text in got:
+        kept.update(tuple(line.split()) for line in (text or "").split("\n") if line.split())
+
+    def near(w):
+        return (v for v in kept if order[v] < order[w] and min(len(v), len(w)) >= ld.MIN_WORDS and abs(len(w) - len(v)) < 2 and edits(w, v) == 1)
+
+    assert all(any(near(w)) for w in order.keys() - kept)
+    # Nearly all near lines go; a few stay if their earliest partner went in a later round.
+    assert sum(any(near(w)) for w in kept) <= len(kept) // 20
     out = []
     for doc, text in docs:
-        kept = [line for no, line in enumerate((text or "").split("\n"))
-                if not (w := tuple(line.split())) or w not in near and order[w] == (doc is None, doc or 0, no)]
-        n = len((text or "").split("\n")) - len(kept)
-        out.append((doc, n, "\n".join(kept) if n else text))
-    return sorted(out, key=repr)
+        left = [line for no, line in enumerate((text or "").split("\n"))
+                if not (w := tuple(line.split())) or w in kept and order[w] == (doc is None, doc or 0, no)]
+        n = len((text or "").split("\n")) - len(left)
+        out.append((doc, n, "\n".join(left) if n else text))
+    assert sorted(got, key=repr) == sorted(out, key=repr)
 
 
 def test_one_edit_apart_matches_the_full_table():
@@ -54,10 +62,10 @@ def test_random_lines(spark, monkeypatch, bits):
     docs = [(int(i), "\n".join(lines[5 * i:5 * i + 5])) for i in rng.permutation(100)]
     docs += [(7, docs[0][1]), (None, lines[3] + "\n" + lines[4]), (None, "only here and nowhere else"), (500, None), (501, ""), (502, "\n \n"),
              (503, "once " * 40_000), (504, "once " * 40_001), (505, "  spaced   out \t words in\ta line\nspaced out words in a line")]
-    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("removed_lines", F.lit("clash")).repartition(5)
+    df = spark.createDataFrame(docs, "doc_id long, text string").withColumns({c: F.lit("clash") for c in ("removed_lines", "doc", "mark", "gone", "_doc", "row", "hit")}).repartition(5)
     long = {503, 504}
     got = [(r.doc_id, r.removed_lines, r.text) for r in ld.dedup_lines(df).collect()]
-    assert sorted((g for g in got if g[0] not in long), key=repr) == expected([d for d in docs if d[0] not in long])
+    check([d for d in docs if d[0] not in long], [g for g in got if g[0] not in long])
     assert sorted((d, n) for d, n, _ in got if d in long) == [(503, 0), (504, 1)]
     assert ld.dedup_lines(df.where("false")).count() == 0
 
@@ -79,3 +87,9 @@ def test_short_lines_go_only_if_equal(spark):
     docs = [(1, "All rights reserved.\n\n漢字かな交じりの長い行"), (2, "All  rights reserved.\n\nAll rights waived."), (3, "漢字かな交じりの長い行\nnew")]
     got = ld.dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.removed_lines, r.text) for r in got) == [(1, 0, docs[0][1]), (2, 1, "\nAll rights waived."), (3, 1, "new")]
+
+
+def test_a_chain_of_changes_keeps_its_texts(spark):
+    lines = [" ".join([*"vwxyz"[:n], *"abcde"[n:]]) for n in range(6)]  # made-up lines; the last shares no word with the first
+    got = ld.dedup_lines(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")).collect()
+    assert [r.doc_id for r in sorted(got) if r.text] == [0, 2, 4]
