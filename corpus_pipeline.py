@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier document has. A document that loses lines and
     has no text left goes; others stay, also if they were empty before."""
-    cleaned = dedup_lines(docs, removed="_removed")
-    changed = F.col("_removed") > 0
+    removed = "removed_lines"
+    while removed in docs.columns:
+        removed += "_"
+    cleaned = dedup_lines(docs, removed=removed)
+    changed = F.col(removed) > 0
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cleaned.where(~(changed & ~F.col("text").rlike(r"\S"))).select(docs.columns)
@@ -36,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group. Rows without an id stay."""
-    first = near_duplicates(docs).select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").unionByName(docs.where("doc_id is null"))
+    first = near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
