@@ -10,27 +10,30 @@ plan, so lineage does not grow with the iterations.
 Several independent runs (for example one per k) advance together: every pass
 reads each point once and serves all active runs.
 
-Assigning points for output (:func:`kmeans_assign`) stays in Spark expressions:
-the centres are inlined as literals and the nearest is picked in generated code.
+Assigning points for output (:func:`kmeans_assign`) uses the same search, which skips
+most of the centres where there are many.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.functions.vectors import sq_euclidean
+from sparkmine.operators import center_search
+from sparkmine.operators.center_search import CenterSearch
 
-# Centres are inlined into the plan; refuse centre sets too large for that.
-MAX_CENTERS = 4096
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(center_search)
 
 
 @dataclass
@@ -44,9 +47,15 @@ class Centers:
         return len(self.vectors[0])
 
     def subset(self, keep: Sequence[int]) -> "Centers":
-        pick = [i for i, cid in enumerate(self.ids) if cid in set(keep)]
+        wanted = set(keep)
+        pick = [i for i, cid in enumerate(self.ids) if cid in wanted]
         return Centers([self.ids[i] for i in pick], [self.vectors[i] for i in pick])
 
+    def ordered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and vectors as arrays, in ascending id order."""
+        order = np.argsort(self.ids, kind="stable")
+        return np.array(self.ids, np.int32)[order], np.array(self.vectors, float)[order]
+
     def to_df(self, spark: SparkSession, sizes: Mapping[int, int] | None = None) -> DataFrame:
         rows = [(int(i), [float(x) for x in v], int(sizes.get(i, 0)) if sizes is not None else None)
                 for i, v in zip(self.ids, self.vectors)]
@@ -57,42 +66,29 @@ class Centers:
 
 
 def load_centers(df: DataFrame, id_col: str, vector_col: str) -> Centers:
-    """Collect a centre table; its size is checked before anything reaches the driver."""
-    n = df.count()
-    if n > MAX_CENTERS:
-        raise ValueError(f"{n} centres exceed the limit of {MAX_CENTERS}")
+    """Read a table of centres. They are the model: the driver holds them and every task
+    gets them, so there should be thousands rather than millions."""
     rows = sorted(df.select(id_col, vector_col).collect(), key=lambda r: r[0])
     if not rows:
         raise ValueError("no centres")
     return Centers([int(r[0]) for r in rows], [[float(x) for x in r[1]] for r in rows])
 
 
-def with_nearest(df: DataFrame, centers: Centers, features: str = "features",
-                 prefix: str = "") -> DataFrame:
-    """Add ``{prefix}distance`` and ``{prefix}cluster_id`` of the nearest centre.
-
-    Squared distances to every centre are computed in one projection, their minimum
-    in the next, and the id is the first centre in ascending id order that reaches
-    the minimum (ties go to the lowest id). Keeping the steps in separate projections
-    stops Spark from inlining the distance arithmetic into every comparison, so the
-    generated code stays small.
-    """
-    dim = centers.dim
-    ordered = sorted(zip(centers.ids, centers.vectors))
-    names = [f"_{prefix}d{j}" for j in range(len(ordered))]
-    staged = df.select("*", *[sq_euclidean(features, list(v), dim).alias(n)
-                              for n, (_, v) in zip(names, ordered)])
-    best = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    staged = staged.withColumn(f"{prefix}distance", best)
-    cid = F.lit(int(ordered[-1][0]))
-    for n, (i, _) in zip(reversed(names[:-1]), reversed(ordered[:-1])):
-        cid = F.when(F.col(n) == F.col(f"{prefix}distance"), F.lit(int(i))).otherwise(cid)
-    return staged.withColumn(f"{prefix}cluster_id", cid.cast("int")).drop(*names)
+def kmeans_assign(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
+    """Add ``distance`` (squared Euclidean) and ``cluster_id`` of the nearest centre, ties to
+    the lowest id. Vectors must be valid (see :func:`~sparkmine.operators.vectors.split_valid`)."""
+    ids, vectors = centers.ordered()
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        search = CenterSearch(vectors)
+        for batch in batches:
+            where, d2 = search.find(_matrix(batch, vectors.shape[1]))
+            yield pa.StructArray.from_arrays([pa.array(d2), pa.array(ids[where])], ["distance", "cluster_id"])
 
-def kmeans_assign(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
-    """Add ``cluster_id`` and ``distance`` (squared Euclidean) of the nearest centre."""
-    return with_nearest(points, centers, features)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    nearest = F.arrow_udf(run, returnType="struct<distance: double, cluster_id: int>")
+    return points.withColumn("_nearest", nearest(features)).select(
+        *[c for c in points.columns if c not in ("distance", "cluster_id")], "_nearest.distance", "_nearest.cluster_id")
 
 
 def kmeans_cost(assigned: DataFrame) -> DataFrame:
@@ -109,50 +105,34 @@ class Step:
     sse: float
 
 
-def _partial_sums(specs: list[tuple[int, list[int], np.ndarray]], dim: int, features: str):
-    """Per-task k-means statistics over Arrow batches.
+def _matrix(vectors: pa.Array, dim: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
 
-    For every run, each point's squared distance to every centre is accumulated
-    dimension by dimension (the same left-to-right order as the Spark
-    expressions), the nearest centre is the first minimum in ascending id order,
-    and only per-cluster counts, costs and coordinate sums leave the task.
 
-    The returned closure refers only to NumPy, PyArrow and captured values, so it
-    is shipped to the Python workers by value and needs no import of this package.
-    """
+def _partial_sums(runs: dict[int, tuple[np.ndarray, np.ndarray]], dim: int, features: str):
+    """Per-task k-means statistics over Arrow batches: only per-cluster counts, costs and
+    coordinate sums leave the task."""
     schema = _stats_schema(dim)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = {key: (np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros((len(ids), dim)))
-               for key, ids, _ in specs}
+        search = {key: CenterSearch(vectors) for key, (_, vectors) in runs.items()}
+        acc = {key: (np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros((dim, len(ids))))
+               for key, (ids, _) in runs.items()}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = batch.column(features).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-            rows = np.arange(x.shape[0])
-            for key, ids, c in specs:
-                d2 = np.zeros((x.shape[0], c.shape[0]))
-                for i in range(dim):
-                    diff = x[:, i:i + 1] - c[None, :, i]
-                    d2 += diff * diff
-                j = d2.argmin(axis=1)
-                n, sse, sums = acc[key]
-                n += np.bincount(j, minlength=len(ids))
-                sse += np.bincount(j, weights=d2[rows, j], minlength=len(ids))
+            x = _matrix(batch.column(features), dim)
+            for key, (n, sse, sums) in acc.items():
+                j, d2 = search[key].find(x)
+                n += np.bincount(j, minlength=len(n))
+                sse += np.bincount(j, weights=d2, minlength=len(n))
                 for i in range(dim):
-                    sums[:, i] += np.bincount(j, weights=x[:, i], minlength=len(ids))
-        out = {"run": [], "cluster_id": [], "n": [], "sse": [], **{f"s{i}": [] for i in range(dim)}}
-        for key, ids, _ in specs:
-            n, sse, sums = acc[key]
-            for pos, cid in enumerate(ids):
-                if n[pos]:
-                    out["run"].append(int(key))
-                    out["cluster_id"].append(int(cid))
-                    out["n"].append(int(n[pos]))
-                    out["sse"].append(float(sse[pos]))
-                    for i in range(dim):
-                        out[f"s{i}"].append(float(sums[pos, i]))
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    sums[i] += np.bincount(j, weights=x[:, i], minlength=len(n))
+        for key, (n, sse, sums) in acc.items():
+            used = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(used), key, np.int32)), pa.array(runs[key][0][used]), pa.array(n[used]),
+                 pa.array(sse[used]), *[pa.array(s[used]) for s in sums]], schema=schema)
     return run
 
 
@@ -166,14 +146,10 @@ def assignment_stats(points: DataFrame, runs: Mapping[int, Centers], features: s
 
     Each task reduces its points to one row per (run, cluster) with NumPy inside
     ``mapInArrow``; Spark combines those rows, so at most (tasks x total centres)
-    small rows are shuffled and total-centres rows reach the driver. The distance
-    code is the same for any centre values, so nothing is recompiled per pass.
+    small rows are shuffled and total-centres rows reach the driver.
     """
     dim = next(iter(runs.values())).dim
-    specs = []
-    for key, c in runs.items():
-        ordered = sorted(zip(c.ids, c.vectors))
-        specs.append((int(key), [int(i) for i, _ in ordered], np.array([v for _, v in ordered], dtype=float)))
+    specs = {int(key): c.ordered() for key, c in runs.items()}
     ddl = "run int, cluster_id int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
     partial = points.select(features).mapInArrow(_partial_sums(specs, dim, features), ddl)
     agg = partial.groupBy("run", "cluster_id").agg(

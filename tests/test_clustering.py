@@ -206,3 +206,19 @@ def test_random_restarts_keep_their_laws(spark, sf001, tmp_path):
     assert written.agg({"distance": "sum"}).first()[0] == pytest.approx(best[0].total_sse)
     with pytest.raises(ValueError):
         km.kmeans_random_init(points.limit(5), 12, [1])
+
+
+@pytest.mark.parametrize("k", [1, 64, 65, 5000])
+def test_many_centres_match_brute_force(spark, k):
+    rng = np.random.default_rng(k)
+    c = rng.integers(0, 12, (k, 3)).astype(float)  # many equal centres and equal distances
+    x = np.vstack([rng.integers(0, 12, (400, 3)) + 0.5, rng.normal(0, 100, (300, 3)), c[:200]])
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "point_id long, features array<double>")
+    ids = rng.permutation(k * 2)[:k]
+    got = km.kmeans_assign(df, km.Centers(ids.tolist(), c.tolist())).orderBy("point_id").toPandas()
+    d = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
+    order = np.argsort(ids)
+    assert (got.cluster_id.to_numpy() == ids[order][d[:, order].argmin(axis=1)]).all()
+    np.testing.assert_array_equal(got.distance.to_numpy(), d.min(axis=1))
+    step = km.assignment_stats(df, {0: km.Centers(ids.tolist(), c.tolist())})[0]
+    assert step.sizes == got.cluster_id.value_counts().to_dict()
