@@ -47,12 +47,12 @@ def global_sort(df: DataFrame, keys: Sequence[Column], num_partitions: int | Non
     return df.repartitionByRange(_parts(df, num_partitions), *keys).sortWithinPartitions(*keys)
 
 
-def _offsets_literal(counts: dict[int, int], n_parts: int) -> Column:
+def _offsets_literal(counts: dict, n_parts: int, kind: str = "long") -> Column:
     starts, acc = [], 0
     for pid in range(n_parts):
         starts.append(acc)
         acc += counts.get(pid, 0)
-    return F.array(*[F.lit(s).cast("long") for s in starts]) if starts else F.array().cast("array<long>")
+    return F.array(*[F.lit(s).cast(kind) for s in starts]) if starts else F.array().cast(f"array<{kind}>")
 
 
 def _stable_sorted(df: DataFrame, keys: Sequence[Column], num_partitions: int | None) -> DataFrame:
@@ -96,23 +96,28 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], keys: Sequence[Colu
 
 
 def running_sum(df: DataFrame, keys: Sequence[Column], weight: str, out: str = "running",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, position: str | None = None) -> DataFrame:
     """Add ``out``, the sum of ``weight`` over this row and every row before it in the
-    total order of ``keys``.
+    total order of ``keys``, and with ``position`` also the row's 1-based place. Weights are
+    integers or decimals, so sums are exact.
 
     Partition totals give each range partition its starting sum; the running sum
-    inside a partition is a window bounded by the partition size.
+    inside a partition is a window bounded by the partition size. The result stays
+    range-partitioned and sorted by ``keys``.
     """
     ordered = _stable_sorted(df, keys, num_partitions)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS_MASK)))
-    totals = {r["_pid"]: r["w"] for r in
-              tagged.groupBy("_pid").agg(F.sum(weight).alias("w")).collect()}
-    offsets = _offsets_literal({k: int(v or 0) for k, v in totals.items()},
-                               ordered.rdd.getNumPartitions())
+    totals = tagged.groupBy("_pid").agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n"))
+    kind, totals = totals.schema["w"].dataType.simpleString(), totals.collect()
+    n_parts = ordered.rdd.getNumPartitions()
+    offsets = _offsets_literal({r["_pid"]: r["w"] or 0 for r in totals}, n_parts, kind)
     w = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
-    return (tagged.withColumn(out, F.element_at(offsets, F.col("_pid") + 1) + F.sum(weight).over(w))
-            .drop("_pid", "_idx"))
+    summed = tagged.withColumn(out, (F.element_at(offsets, F.col("_pid") + 1) + F.sum(weight).over(w)).cast(kind))
+    if position is not None:
+        rows = _offsets_literal({r["_pid"]: r["n"] for r in totals}, n_parts)
+        summed = summed.withColumn(position, F.element_at(rows, F.col("_pid") + 1) + F.col("_idx") + 1)
+    return summed.drop("_pid", "_idx")
 
 
 def bucket_of(key: Column, boundaries: Sequence, nulls_last: bool = True) -> Column:

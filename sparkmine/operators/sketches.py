@@ -6,9 +6,12 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.operators.ordering import running_sum
+from sparkmine.session import checkpoint_dir
+
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
     """One row ``estimate``: HyperLogLog++ estimate of the distinct values of ``col``.
@@ -53,29 +56,23 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float =
     partial = df.select(F.col(col).cast("string").alias("value")).mapInPandas(
         _misra_gries(capacity, "value"), "value string, count long, total long")
     merged = partial.groupBy("value").agg(F.sum("count").alias("estimate"), F.sum("total").alias("_t"))
-    everything = Window.partitionBy()
-    return (merged.withColumn("_T", F.sum("_t").over(everything))
-            .filter(F.col("value").isNotNull()
-                    & (F.col("estimate") >= F.lit(support - error) * F.col("_T")))
+    checkpoint_dir(df.sparkSession)
+    merged = merged.checkpoint()
+    total = merged.agg(F.coalesce(F.sum("_t"), F.lit(0))).first()[0]
+    return (merged.filter(F.col("value").isNotNull() & (F.col("estimate") >= (support - error) * total))
             .select(F.col("value").alias(col), F.col("estimate").cast("long")))
 
 
-def sample_quantile_boundaries(df: DataFrame, key: Column, n_ranges: int,
-                               sample_size: int = 200_000, seed: int = 17) -> DataFrame:
-    """``boundary_no, key``: n_ranges - 1 keys splitting ``df`` into nearly equal ranges.
+def range_boundaries(df: DataFrame, key: str, ranges: int) -> DataFrame:
+    """``boundary_no, <key>``: the ``ranges - 1`` keys that split the rows into equal ranges.
 
-    A Bernoulli sample of about ``sample_size`` rows (all rows when the table is
-    smaller) is ranked with a window; its size is bounded by ``sample_size``, not by
-    the table. With 200,000 samples the rank error of each boundary has a standard
-    deviation below 0.12% of the rows.
+    Boundary j is the first key up to which at least j / ``ranges`` of the rows lie, so a
+    frequent key may serve as several boundaries. Rows are counted per key before the keys
+    are sorted. An empty table has no boundaries.
     """
-    n = df.count()
-    frac = min(1.0, sample_size / max(n, 1))
-    sample = df.select(key.alias("_k")) if frac >= 1.0 else df.sample(False, frac, seed).select(key.alias("_k"))
-    w = Window.orderBy("_k")
-    ranked = sample.withColumn("_r", F.row_number().over(w)).withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy()))
-    wanted = F.explode(F.sequence(F.lit(1), F.lit(n_ranges - 1))).alias("boundary_no")
-    targets = ranked.select(F.max("_m").alias("_m")).select(wanted, "_m")
-    targets = targets.withColumn("_r", F.greatest(F.lit(1), F.ceil(F.col("boundary_no") * F.col("_m") / F.lit(n_ranges))).cast("int"))
-    return (targets.join(ranked.select("_r", "_k"), "_r")
-            .select(F.col("boundary_no").cast("int"), F.col("_k").alias("key")))
+    upto = running_sum(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), [F.col(key)], "_n", out="_upto")
+    total = upto.agg(F.max("_upto")).scalar()
+    first = F.floor((F.col("_upto") - F.col("_n")) * ranges / total) + 1
+    last = F.least(F.floor(F.col("_upto") * ranges / total), F.lit(ranges - 1))
+    return (upto.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+            .select(F.explode(F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int"))).alias("boundary_no"), key))

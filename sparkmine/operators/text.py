@@ -120,12 +120,23 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_by_keyword_set(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Keep the lowest-named file of each distinct non-empty keyword set, and every
-    file without keywords."""
-    sets = (tokenize(lines).groupBy("file_name")
-            .agg(F.array_sort(F.collect_set("term")).alias("_set")))
-    kept = sets.groupBy("_set").agg(F.min("file_name").alias("file_name")).select("file_name")
-    no_keywords = files.join(sets.select("file_name"), "file_name", "left_anti")
-    return kept.unionByName(no_keywords)
+    file without keywords.
+
+    Sets are compared by their size and two sums of term hashes, which do not depend on
+    order. A file goes only if all its terms are found in the file that stands for it, so
+    no row holds a file's whole vocabulary and colliding hashes cannot drop a file.
+    """
+    terms = tokenize(lines).select("file_name", "term").distinct()
+    prints = terms.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("term")).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "term")).alias("_h2"))
+    alike = ["_n", "_h1", "_h2"]
+    repeats = (prints.join(prints.groupBy(*alike).agg(F.min("file_name").alias("_first")), alike)
+               .where("file_name != _first").select("file_name", "_first", "_n"))
+    shared = (terms.join(repeats, "file_name")
+              .join(terms.withColumnRenamed("file_name", "_first"), ["_first", "term"])
+              .groupBy("file_name", "_n").agg(F.count(F.lit(1)).alias("_shared")))
+    return files.join(shared.where("_shared = _n"), "file_name", "left_anti")
 
 
 def with_doc_freq(tf: DataFrame, into: str) -> DataFrame:

@@ -38,6 +38,18 @@ def to_vectors(df: DataFrame, source: str | Sequence[str], dim: int, out: str =
     raise ValueError("on_invalid must be 'error' or 'drop'")
 
 
+def distinct_rows(df: DataFrame, features: str = "features") -> DataFrame:
+    """Each different row once. Grouping turns -0.0 into 0.0, so vectors with negative zeros
+    are marked first and get them back."""
+    def negative_zero(x: Column) -> Column:
+        return F.when(x == 0, x.cast("string") == "-0.0").otherwise(False)
+
+    marks = F.when(F.exists(features, negative_zero), F.transform(features, negative_zero))
+    restored = F.zip_with(features, "_negative", lambda x, negative: F.when(negative, F.lit(-0.0)).otherwise(x))
+    one = df.withColumn("_negative", marks).distinct()
+    return one.withColumn(features, F.when(F.col("_negative").isNull(), F.col(features)).otherwise(restored)).drop("_negative")
+
+
 def split_valid(df: DataFrame, features: str, dim: int) -> tuple[DataFrame, DataFrame]:
     """(valid rows, invalid rows with a ``reason`` column)."""
     ok = vx.valid_vector(features, dim)

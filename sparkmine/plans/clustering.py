@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sparkmine.functions import vectors as vx
 from sparkmine.operators import clustering as km
 from sparkmine.operators import ordering as od
-from sparkmine.operators.vectors import split_valid, standardize, standardize_values, standardizer
+from sparkmine.operators.vectors import distinct_rows, split_valid, standardize, standardize_values, standardizer, to_vectors
 from sparkmine.plans.common import read_back, run_dir
 from sparkmine.session import table_path
 from sparkmine.sources import schemas
@@ -35,6 +35,8 @@ OUTLIER_SHARE = 0.01
 COST_KS = range(2, 13)
 RESUME_STOP_AFTER = 5
 RESTART_SEEDS = (1, 2, 3, 4, 5)
+SEGMENTS = 5
+CUSTOMER_FEATURES = ("orders", "spent", "idle_days")
 
 _STATE = T.StructType([
     T.StructField("cluster_id", T.IntegerType()),
@@ -47,9 +49,8 @@ _STATE = T.StructType([
 
 
 def distinct_points(df: DataFrame) -> DataFrame:
-    """One row per point id. Rows sharing an id are identical copies, so a
-    hash-aggregated ``distinct`` over the whole row keeps exactly one."""
-    return df.distinct()
+    """One row per point id: rows sharing an id are identical copies."""
+    return distinct_rows(df)
 
 
 def valid_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -377,3 +378,43 @@ def restart_clustering(points: DataFrame, output_path: str, k: int = SEED_K, see
 
 def kmeans_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return restart_clustering(valid_points(spark, data_dir), run_dir(spark, "kmeans-restarts"))
+
+
+def segment_customers(orders: DataFrame, output_path: str, k: int = SEGMENTS) -> None:
+    """Job: group customers by how often, how much and how recently they bought.
+
+    Each customer with a usable order (known customer and date, finite price) becomes one
+    vector: number of orders, money spent, and days since the last order, counted back from
+    the latest order of all. K-means runs on the standardized vectors and starts from the
+    ``k`` different ones of the lowest customer keys. Writes ``customers`` and ``centers``,
+    both in original units.
+    """
+    spark = orders.sparkSession
+    usable = orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & vx.is_finite(F.col("o_totalprice")))
+    per_customer = usable.groupBy("o_custkey").agg(
+        F.count("*").alias("orders"), F.round(F.sum("o_totalprice"), 2).alias("spent"), F.max("o_orderdate").alias("last_order"))
+    latest = usable.agg(F.max("o_orderdate")).scalar()
+    buyers = to_vectors(per_customer.withColumn("idle_days", F.datediff(latest, "last_order")).drop("last_order"),
+                        CUSTOMER_FEATURES, len(CUSTOMER_FEATURES), out="raw")
+    buyers.write.parquet(f"{output_path}/vectors")
+    buyers = spark.read.parquet(f"{output_path}/vectors")
+    starts = km.load_centers(km.kmeans_init(buyers, k, "o_custkey", "raw"), "cluster_id", "center")
+    means, stds = standardizer(buyers, "raw", len(CUSTOMER_FEATURES))
+    scaled = buyers.withColumn("features", standardize("raw", means, stds)).drop("raw").persist()
+    try:
+        init = km.Centers(starts.ids, [standardize_values(v, means, stds) for v in starts.vectors])
+        run = km.kmeans(scaled.select("features"), init, MAX_ITER, TOLERANCE)
+        (km.kmeans_assign(scaled, run.centers).withColumnRenamed("cluster_id", "segment").drop("features")
+         .write.parquet(f"{output_path}/customers"))
+    finally:
+        scaled.unpersist()
+    sizes = {r["segment"]: r["count"] for r in spark.read.parquet(f"{output_path}/customers").groupBy("segment").count().collect()}
+    rows = [(i, sizes.get(i, 0), *[x * s + m for x, m, s in zip(v, means, stds)]) for i, v in zip(run.centers.ids, run.centers.vectors)]
+    spark.createDataFrame(rows, "segment int, size bigint, orders double, spent double, idle_days double").write.parquet(f"{output_path}/centers")
+
+
+def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in five segments by their orders."""
+    out = run_dir(spark, "customer-segments")
+    segment_customers(read_named(spark, data_dir, "orders"), out)
+    return read_back(spark, f"{out}/customers").select("o_custkey", *CUSTOMER_FEATURES, "segment", "distance")

@@ -39,3 +39,19 @@ SELECT record_id, row_number() OVER (ORDER BY amount ASC NULLS LAST, record_id)
 HOT_KEYS_SQL = _RECORDS + f"""
 SELECT sort_key, count(*) AS records, count(*) / (SELECT count(*) FROM r) AS share FROM r
 GROUP BY sort_key HAVING count(*) >= {HOT_KEY_SHARE} * (SELECT count(*) FROM r)"""
+
+AMOUNT_CLASSES_SQL = """
+WITH paid AS (
+    SELECT DISTINCT record_id, CAST(round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DECIMAL(38, 2)) AS amount
+    FROM sort_records WHERE isfinite(amount)
+), summed AS (
+    SELECT record_id, amount,
+           row_number() OVER (ORDER BY amount DESC, record_id) AS position,
+           CAST(sum(amount) OVER (ORDER BY amount DESC, record_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(38, 2)) AS running_total,
+           sum(amount) OVER () AS total
+    FROM paid WHERE amount > 0
+)
+SELECT record_id, position, running_total,
+       CASE WHEN (running_total - amount) * 5 < total * 4 THEN 'A' WHEN (running_total - amount) * 20 < total * 19 THEN 'B' ELSE 'C' END AS class
+FROM summed
+"""

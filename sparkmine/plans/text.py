@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.text import tokens_or_empty
 from sparkmine.operators import lines as ln
 from sparkmine.operators import sketches
 from sparkmine.operators import text as tx
 from sparkmine.operators.ordering import write_sorted
+from sparkmine.operators.set_similarity import similar_sets
 from sparkmine.operators.similarity import similar_documents
 from sparkmine.plans.common import read_back, run_dir
 from sparkmine.session import table_path
@@ -28,6 +30,8 @@ PHRASE = "taethpasel tumka"
 SEARCH_QUERY = "rosvin tumka pavoros"
 INDEX_PARTS = 8
 SIMILAR_FILES = 5
+LINE_SIMILARITY = 0.8
+LINE_SALTS = 64
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +117,34 @@ def ingest_text_files(spark: SparkSession, input_path: str, output_path: str) ->
     return write_table(found.select("file_name", "byte_offset", "line"), output_path, mode="overwrite")
 
 
+def find_similar_lines(spark: SparkSession, input_path: str, output_path: str, threshold: float = LINE_SIMILARITY) -> str:
+    """Job: write the pairs of lines that share most of their words.
+
+    Of the lines with the same set of words, the first by file and offset stands for all:
+    the others are paired with it, with similarity 1, and only first lines are compared with
+    each other. So copies add one pair each, and every similar pair can be read off.
+    """
+    words = F.array_sort(F.array_distinct(tokens_or_empty("line")))
+    src = (ln.distinct_lines(read_table(spark, input_path, schema=schemas.CORPUS_LINES)).select(F.struct(*ln.LINE_KEY).alias("at"), words.alias("words"))
+           .where(F.size("words") > 0).withColumn("salt", F.pmod(F.xxhash64("at"), F.lit(LINE_SALTS))))
+    src.write.parquet(f"{output_path}/lines")
+    src = spark.read.parquet(f"{output_path}/lines")
+    # Lines that repeat very often meet in several tasks, one for each salt.
+    (src.groupBy("words", "salt").agg(F.min("at").alias("at")).groupBy("words")
+     .agg(F.min("at").alias("first"), F.collect_set("salt").alias("salts"))
+     .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{output_path}/sets"))
+    sets = spark.read.parquet(f"{output_path}/sets")
+    copies = (src.join(sets.select("words", "first", F.explode("salts").alias("salt")), ["words", "salt"])
+              .where("at != first").select("first", F.col("at").alias("second"), F.lit(1.0).alias("similarity")))
+    firsts = sets.select("id", "first")
+    pairs = (similar_sets(sets.select("id", "words"), threshold).join(firsts, "id")
+             .join(firsts.toDF("other", "second"), "other")
+             .select(F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second"), "similarity"))
+    found = copies.unionByName(pairs).select("first.file_name", "first.byte_offset", F.col("second.file_name").alias("other_file_name"),
+                                             F.col("second.byte_offset").alias("other_byte_offset"), "similarity")
+    return write_table(found, f"{output_path}/pairs", mode="overwrite")
+
+
 # ---- named queries -------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +227,11 @@ def similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, find_similar_files(spark, table_path(data_dir, "corpus_lines"), run_dir(spark, "similar-files")))
 
 
+def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of lines that share most of their words."""
+    return read_back(spark, find_similar_lines(spark, table_path(data_dir, "corpus_lines"), run_dir(spark, "similar-lines")))
+
+
 def top_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.top_terms_per_file(term_frequency(spark, data_dir))
 

@@ -222,3 +222,39 @@ def test_many_centres_match_brute_force(spark, k):
     np.testing.assert_array_equal(got.distance.to_numpy(), d.min(axis=1))
     step = km.assignment_stats(df, {0: km.Centers(ids.tolist(), c.tolist())})[0]
     assert step.sizes == got.cluster_id.value_counts().to_dict()
+
+
+def test_customer_segments_match_numpy(spark, sf001, tmp_path):
+    orders = spark.read.parquet(f"{sf001}/orders.parquet")
+    odd = orders.limit(3).withColumns({"o_totalprice": F.lit(float("nan")), "o_custkey": F.lit(-1).cast("long")})
+    q.segment_customers(orders.unionByName(odd), str(tmp_path / "out"))
+    got = spark.read.parquet(str(tmp_path / "out" / "customers")).toPandas().sort_values("o_custkey")
+    o = orders.toPandas().dropna(subset=["o_custkey", "o_orderdate", "o_totalprice"])
+    g = o.groupby("o_custkey").agg(orders=("o_orderkey", "size"), spent=("o_totalprice", "sum"), last=("o_orderdate", "max"))
+    idle = (o.o_orderdate.max().normalize() - g["last"].dt.normalize()).dt.days
+    x = np.column_stack([g.orders, g.spent.round(2), idle]).astype(float)
+    assert list(got.o_custkey) == list(g.index)
+    np.testing.assert_allclose(got[["orders", "spent", "idle_days"]].to_numpy(), x)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    first = sorted(np.unique(x, axis=0, return_index=True)[1])[:5]
+    _, segment, distance, *_ = numpy_kmeans(z, z[first])
+    assert (got.segment.to_numpy() == segment).all()
+    np.testing.assert_allclose(got.distance, distance, rtol=1e-6, atol=1e-9)
+    centers = spark.read.parquet(str(tmp_path / "out" / "centers")).toPandas().set_index("segment")
+    assert centers["size"].sum() == len(g)
+    np.testing.assert_allclose(centers.spent[0], x[segment == 0, 1].mean(), rtol=1e-3)
+    with pytest.raises(Exception, match="fewer than 5"):
+        q.segment_customers(orders.where("o_custkey = 1 or o_custkey = 2"), str(tmp_path / "few"))
+
+
+def test_cost_and_scores_follow_the_trained_centres(spark, sf001):
+    pts, x, seeds = points_and_seeds(spark, sf001)
+    _, a, d, *_ = numpy_kmeans(x, seeds.vectors)
+    cost = {r.cluster_id: (r["size"], r.sse) for r in q.kmeans_cluster_cost(spark, sf001).collect()}
+    assert cost == {c: ((a == c).sum(), pytest.approx(d[a == c].sum())) for c in set(a.tolist())}
+    rows = q.valid_points(spark, sf001, "recorded_at").withColumn("new", F.col("recorded_at") >= F.lit(q.SCORE_CUTOFF).cast("timestamp")).toPandas().sort_values("point_id")
+    x = np.stack(rows.features.to_numpy())
+    c, *_ = numpy_kmeans(x[~rows.new], seeds.vectors)
+    got = q.kmeans_score_new_points(spark, sf001).toPandas().sort_values("point_id")
+    assert list(got.point_id) == list(rows.point_id[rows.new])
+    assert (got.cluster_id.to_numpy() == ((x[rows.new][:, None] - c[None]) ** 2).sum(axis=2).argmin(axis=1)).all()

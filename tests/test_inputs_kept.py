@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from sparkmine.operators import text as tx
+from sparkmine.operators.vectors import distinct_rows
 from sparkmine.plans import clustering, records
 
 
@@ -15,6 +16,20 @@ def test_negative_zero_survives_deduplication(spark):
     assert math.copysign(1, got[1]) == -1 and math.copysign(1, got[2]) == 1
 
 
+def test_negative_zeros_of_vectors_survive_deduplication(spark):
+    vectors = [[-0.0, 1.0], [0.0, 1.0], [0.0, -0.0], None, [None, -0.0], [float("nan"), 0.0]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)] * 3, "id long, features array<double>")
+    got = {r.id: r.features for r in distinct_rows(df).collect()}
+    assert distinct_rows(df).count() == 6 and repr([got[i] for i in range(6)]) == repr(vectors)
+
+
+def test_files_with_equal_keyword_sets(spark):
+    rows = [("c", 0, "b a"), ("a", 0, "a"), ("a", 2, "B b"), ("b", 0, "a b c"), ("d", 0, "!"), ("e", 0, None), ("f", 0, "c a b a")]
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, line string")
+    kept = tx.dedup_by_keyword_set(lines, lines.select("file_name").distinct())
+    assert sorted(r.file_name for r in kept.collect()) == ["a", "b", "d", "e"]
+
+
 def test_a_term_both_wanted_and_excluded_matches_nothing(spark):
     tf = spark.createDataFrame([("f", "a", 1), ("f", "b", 2)], "file_name string, term string, tf long")
     assert tx.boolean_search(tf, ["a"], ["a"]).count() == 0
