@@ -57,7 +57,7 @@ def valid_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Valid points with ``point_id``, ``features`` and the ``extra`` columns; unused
     columns are pruned before deduplication, so the scan never reads them."""
     df = read_named(spark, data_dir, "points").select("point_id", "features", *extra)
-    return split_valid(distinct_points(df), "features", POINT_DIM)[0]
+    return distinct_points(split_valid(df, "features", POINT_DIM)[0])
 
 
 def seed_centers(spark: SparkSession, data_dir: str) -> km.Centers:
