@@ -176,18 +176,16 @@ def read_sorted(spark: SparkSession, path: str, position: str = "position") -> D
             .drop("_file", "_row"))
 
 
-def misordered_pairs(spark: SparkSession, path: str, precedes) -> DataFrame:
+def misordered_pairs(spark: SparkSession, path: str, precedes, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Check written part files: one row with total_rows, parts and misordered, where
     misordered counts adjacent rows (in part-name, then row order) whose second row
     precedes the first. ``precedes(a, b)`` builds the strict order between two row
-    structs.
+    structs; only the ``columns`` that it needs are read.
 
     Adjacent pairs inside a part are compared with a window per part; the pairs that
     cross a part boundary are compared on a table of one first and last row per part.
     """
-    raw = (spark.read.parquet(path)
-           .withColumn("_file", F.col("_metadata.file_name"))
-           .withColumn("_row", F.col("_metadata.row_index")))
+    raw = spark.read.parquet(path).select(*columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     cols = [c for c in raw.columns if c not in ("_file", "_row")]
     row = F.struct(*cols)
     w = Window.partitionBy("_file").orderBy("_row")

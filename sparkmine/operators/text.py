@@ -97,9 +97,9 @@ def file_positions(lines: DataFrame) -> DataFrame:
     Columns: file_name, byte_offset, pos, term, file_pos.
     """
     # Tokenize once; the token array travels through the offset join in place of
-    # the line text.
+    # the line text. A filter on it here would tokenize again.
     toks = lines.select(*LINE_KEY, tx.tokens("line").alias("_t"))
-    counted = toks.withColumn("_n", F.coalesce(F.size("_t"), F.lit(0)).cast("long")).filter(F.col("_n") > 0)
+    counted = toks.withColumn("_n", F.coalesce(F.size("_t"), F.lit(0)).cast("long"))
     starts = running_offsets(counted, "_n", out="_start")
     return (starts.select(*LINE_KEY, "_start", F.posexplode("_t").alias("pos", "term"))
             .select(*LINE_KEY, "pos", "term", (F.col("_start") + F.col("pos")).alias("file_pos")))
