@@ -15,6 +15,7 @@ from sparkmine.functions.text import tokens_or_empty
 from sparkmine.operators import lines as ln
 from sparkmine.operators import sketches
 from sparkmine.operators import text as tx
+from sparkmine.operators.index_segments import add_segment, read_index
 from sparkmine.operators.ordering import write_sorted
 from sparkmine.operators.set_similarity import similar_sets
 from sparkmine.operators.similarity import similar_documents
@@ -22,6 +23,7 @@ from sparkmine.plans.common import read_back, run_dir
 from sparkmine.session import table_path
 from sparkmine.sources import schemas
 from sparkmine.sources.io import read_lines, read_named, read_table, write_table
+from sparkmine.streaming import tables
 
 # Parameters of the example searches run by the named queries.
 BOOLEAN_ALL_OF = ("taethpasel", "saeth")
@@ -293,52 +295,34 @@ def approx_heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CUTOFF = "2026-04-01T00:00:00Z"
 
 
-def index_with_keys(corpus_rows: DataFrame, index_path: str, keys_path: str) -> tuple[str, str]:
-    """Build an index over ``corpus_rows`` and write it with the set of line keys it
-    counted, so later batches can skip lines already indexed."""
-    lines_df = ln.distinct_lines(corpus_rows)
-    tx.inverted_index(tx.term_frequency(tx.tokenize(lines_df))).write.mode("overwrite").parquet(index_path)
-    lines_df.select(*ln.LINE_KEY).write.mode("overwrite").parquet(keys_path)
-    return index_path, keys_path
+def index_new_lines(spark: SparkSession, index_path: str, arrived: DataFrame, batch_id: int) -> None:
+    """Job: add a batch of arriving lines to the segmented index at ``index_path``.
 
+    Lines that an earlier batch indexed are skipped, however often they are re-delivered.
+    A line that came without its text is indexed once a copy with the text arrives. Only
+    the counts and keys of new lines are written. Running a batch again replaces what it
+    wrote; the same lines under a later ``batch_id`` change nothing.
+    """
+    arrived = arrived.where(F.col("line").isNotNull())
+    keys = f"{index_path}/lines"
+    seen = tables.read_appended(spark, keys, before_batch=batch_id)
 
-def merge_new_lines(spark: SparkSession, index_path: str, keys_path: str, batch: DataFrame,
-                    out_index_path: str, out_keys_path: str) -> tuple[str, str]:
-    """Upsert a batch of arriving lines into a written index, writing a new version.
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows if seen is None else rows.join(seen.select(*ln.LINE_KEY), ln.LINE_KEY, "left_anti")
 
-    Lines whose key was already indexed are skipped, however often they are
-    re-delivered. Only terms of the new lines are rebuilt (old postings plus new
-    counts); every other term keeps its row unchanged. Running the same batch again
-    finds no new lines and writes an identical index.
-    """
-    old_index = spark.read.parquet(index_path)
-    seen = spark.read.parquet(keys_path)
-    fresh = ln.distinct_lines(batch).join(seen, ln.LINE_KEY, "left_anti")
-    delta = tx.term_frequency(tx.tokenize(fresh))
-    changed = delta.select("term").distinct()
-    old_postings = (old_index.join(changed, "term", "left_semi")
-                    .select("term", F.explode("postings").alias("p"))
-                    .select("term", F.col("p.file_name").alias("file_name"), F.col("p.tf").alias("tf")))
-    merged_tf = (old_postings.unionByName(delta.select("term", "file_name", F.col("tf").cast("long")))
-                 .groupBy("term", "file_name").agg(F.sum("tf").cast("long").alias("tf")))
-    rebuilt = tx.inverted_index(merged_tf)
-    kept = old_index.join(changed, "term", "left_anti")
-    kept.unionByName(rebuilt).write.mode("overwrite").parquet(out_index_path)
-    seen.unionByName(fresh.select(*ln.LINE_KEY)).write.mode("overwrite").parquet(out_keys_path)
-    return out_index_path, out_keys_path
+    add_segment(tx.term_frequency(tx.tokenize(unseen(ln.distinct_lines(arrived)))), index_path, batch_id)
+    tables.append_batch(unseen(arrived.select(*ln.LINE_KEY).distinct()), keys, batch_id)
 
 
 def inverted_index_merge_new_lines(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    """Index the lines that arrived before ``cutoff``, merge the later ones in, then
-    merge the same batch once more; the final index equals a full rebuild."""
-    out = run_dir(spark, "index-merge")
+    """Index the lines that arrived before ``cutoff``, add the later ones, then deliver
+    those once more; the index equals a full rebuild."""
+    index = run_dir(spark, "index-merge")
     c = corpus(spark, data_dir)
-    at = F.lit(cutoff).cast("timestamp")
-    idx, keys = index_with_keys(c.filter(F.col("ingested_at") < at), f"{out}/v0/index", f"{out}/v0/keys")
-    batch = c.filter(F.col("ingested_at") >= at)
-    idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v1/index", f"{out}/v1/keys")
-    idx, keys = merge_new_lines(spark, idx, keys, batch, f"{out}/v2/index", f"{out}/v2/keys")
-    return read_back(spark, idx)
+    early = F.col("ingested_at") < F.lit(cutoff).cast("timestamp")
+    for batch_id, arrived in enumerate((c.where(early), c.where(~early), c.where(~early))):
+        index_new_lines(spark, index, arrived, batch_id)
+    return read_index(spark, index)
 
 
 # ---- lookups against the sorted export ------------------------------------------
