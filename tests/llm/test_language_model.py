@@ -69,3 +69,55 @@ def test_odd_rows(spark):
         assert sorted(r.n_tokens for r in got) == [1, 1, 2, 4, 60_001]
         assert all(math.isfinite(r.score) and r.score <= 0 for r in got)
     assert lm.score_documents(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_scores_match_a_plain_model(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(i)}" for i in np.minimum(rng.zipf(1.4, 80), 60)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate(texts)], "doc_id long, text string, t boolean")
+    tuning = {r.doc_id for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(lm.TUNING_PARTS)) == 0).collect()}
+    words = [[None, None, *tokens(t)] for t in texts]
+    main, tune, every = Counter(), Counter(), Counter()  # sequences of one to three words by their last word
+    for i, w in enumerate(words):
+        if i % 4:
+            for n in (1, 2, 3):
+                grams = [tuple(w[j - n + 1:j + 1]) for j in range(2, len(w))]
+                every.update(grams)
+                (tune if i in tuning else main).update(grams)
+
+    def contexts(counts):
+        out = Counter()
+        for gram, c in counts.items():
+            out[gram[:-1], len(gram)] += c
+        return out
+
+    def probability(counts, weights):
+        total = contexts(counts)
+        singles = [c for g, c in counts.items() if len(g) == 1]
+        unseen = min(max(singles.count(1), 1) / sum(singles), 0.5)
+
+        def p(gram):
+            uses = counts[gram]
+            if len(gram) == 1:
+                return uses * (1 - unseen) / sum(singles) if uses else unseen
+            seen = total[gram[:-1], len(gram)]
+            weight = weights[len(gram)][int(math.log2(seen))] if seen else 0
+            return weight * uses / max(seen, 1) + (1 - weight) * p(gram[1:])
+        return p
+
+    weights, seen = {}, contexts(main)
+    for n in (2, 3):  # expectation-maximisation over single counts, without rounded ratios
+        shorter = probability(main, weights)
+        weights[n] = [0.5] * 64
+        cases = [(int(math.log2(total)), main[g] / total, shorter(g[1:]), c) for g, c in tune.items() if len(g) == n and (total := seen[g[:-1], n])]
+        for _ in range(50):
+            gained, tried = [1.0] * 64, [2.0] * 64
+            for bucket, longer, short, c in cases:
+                w = weights[n][bucket]
+                gained[bucket] += c * w * longer / (w * longer + (1 - w) * short)
+                tried[bucket] += c
+            weights[n] = [g / t for g, t in zip(gained, tried, strict=True)]
+    p = probability(every, weights)
+    want = [sum(math.log10(p(tuple(w[j - 2:j + 1]))) for j in range(2, len(w))) for w in words]
+    got = [r.score for r in lm.score_documents(docs, F.col("t")).orderBy("doc_id").collect()]
+    np.testing.assert_allclose(got, want, rtol=2e-3)

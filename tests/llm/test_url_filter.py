@@ -1,3 +1,7 @@
+import os
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +40,18 @@ def test_cascade_is_exact_for_every_key(spark, monkeypatch, limit):
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert uf.filter_urls(pages, uf.unwanted_host(F.col("host"))).collect() == []
+
+
+def test_given_pages(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    want = []
+    for page in pq.read_table(f"{path}/pages.parquet", columns=["page_id", "url"]).to_pylist():
+        _, found, rest = (page["url"] or "").partition("://")
+        host, at = re.match(r"([^/?#]*)([^?#]*)", rest if found else "").groups()
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fitting = [(len(h + p), h + p, verdict) for verdict, h, p in uf.SITE_RULES if f".{host}".endswith(f".{h}") and at.startswith(p)]
+        _, rule, verdict = max(fitting, default=(0, None, "block" if set(re.split(r"[.-]", host)) & set(uf.UNWANTED_WORDS) else "allow"))
+        want.append((page["page_id"], host, at, rule, verdict))
+    got = sorted(map(tuple, uf.page_verdicts(spark, path).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+    assert {w[4] for w in want} == {"allow", "block"}
