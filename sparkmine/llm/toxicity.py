@@ -29,7 +29,6 @@ from sparkmine.llm.common import batch_udf, in_fold, read_table, saved
 
 LABELLED_SAMPLE = 20_000  # labelled documents that the grammar is fitted to, at most
 PRECISION = 0.9  # share of toxic documents among those that use a learned word
-MAX_LEARNED = 2000  # learned words and beginnings, at most
 THRESHOLD = 0.3
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END = "insult", "threat", "target", "negation", "report", "other", "end"
@@ -148,10 +147,10 @@ def forms(word: str) -> tuple[str, ...]:
 
 
 def smallest_shingle(words: list[str]) -> int:
-    """The smallest hash of three words in a row; zero for shorter texts."""
+    """The smallest hash of three words in a row. Shorter texts have one of their own, below zero."""
     words = " ".join(words).encode().split()
     if len(words) < 3:
-        return 0
+        return -1 - zlib.crc32(b" ".join(words))
     h = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     return int((h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]).min() >> np.uint64(1))
 
@@ -172,7 +171,7 @@ def learn_words(labelled: DataFrame, text: str) -> frozenset[str]:
     """Words and beginnings that mark toxic documents, from ``text, toxic``.
 
     Near copies count once: of the documents that share their smallest shingle hash only
-    one is read. A form is taken if so uneven a use would be unlikely for any of all the
+    the one with the first words in order is read, so every run learns the same. A form is taken if so uneven a use would be unlikely for any of all the
     forms in toxic documents, by a likelihood-ratio test, and nearly all documents that use
     it are toxic. Other documents are only searched for forms that toxic ones use often
     enough to pass the test.
@@ -180,12 +179,12 @@ def learn_words(labelled: DataFrame, text: str) -> frozenset[str]:
     def make():
         def read(value):
             words = TOKEN.findall((value or "").lower())
-            return {"sketch": smallest_shingle(words), "words": [w for w in set(words) if w[0].isalpha()]}
+            return {"sketch": smallest_shingle(words), "words": sorted({w for w in words if w[0].isalpha()})}
 
         return lambda batch: pa.array(map(read, batch.to_pylist()), pa.struct([("sketch", pa.int64()), ("words", pa.list_(pa.string()))]))
 
     found = labelled.select((F.col("toxic") == 1).alias("toxic"), batch_udf(make, "struct<sketch: bigint, words: array<string>>")(text).alias("f"))
-    single = saved(found.groupBy("f.sketch", "toxic").agg(F.any_value("f.words").alias("words")), "toxicity-words")
+    single = saved(found.groupBy("f.sketch", "toxic").agg(F.min("f.words").alias("words")), "toxicity-words")
     total, toxic = (int(x or 0) for x in single.agg(F.count("*"), F.count_if("toxic")).first())
     if not 0 < toxic < total:
         return frozenset()
@@ -198,18 +197,21 @@ def learn_words(labelled: DataFrame, text: str) -> frozenset[str]:
     ratio = t * F.log(t / (t + f) / rate) + F.when(f > 0, f * F.log(f / (t + f) / (1 - rate))).otherwise(0.0)
     best = (often.join(form_uses(single.where("not toxic"), wanted), "form", "left").where(t >= PRECISION * (t + f))
             .withColumn("ratio", ratio).where(F.col("ratio") > needed)
-            .orderBy(F.desc("ratio"), F.desc(F.length("form")), "form").limit(MAX_LEARNED).collect())
+            .orderBy(F.desc("ratio"), F.desc(F.length("form")), "form").collect())  # bounded by the labelled sample
     return frozenset(_most_specific([(r["form"], r["t"]) for r in best]))
 
 
 def _most_specific(uses: list[tuple[str, int]]) -> list[str]:
     """Of forms that cover each other, in order of evidence: the longest that marks about
     as many documents as the shorter ones do."""
-    taken: list[tuple[str, int]] = []
+    taken: set[str] = set()
+    most: dict[str, int] = {}  # uses of the most used taken form that begins so
     for form, n in uses:
-        if not any(form.startswith(other) or other.startswith(form) and m >= 0.9 * n for other, m in taken):
-            taken.append((form, n))
-    return [form for form, _ in taken]
+        beginnings = [form[:i] for i in range(1, len(form) + 1)]
+        if taken.isdisjoint(beginnings) and most.get(form, -1) < 0.9 * n:
+            taken.add(form)
+            most.update((b, max(n, most.get(b, 0))) for b in beginnings)
+    return list(taken)
 
 
 def fit_weights(patterns: np.ndarray, toxic: np.ndarray, steps: int = 25) -> np.ndarray:

@@ -46,6 +46,19 @@ def test_learns_unknown_words(spark):
     assert tx.fit_toxicity(docs, labels.where("false")).learned == frozenset()
 
 
+def test_every_short_text_counts(spark):
+    # Made-up words; each text has fewer than three words and is no copy of another.
+    rows = [(("grublok " if i % 4 == 0 else "calm ") + "".join(chr(97 + int(d)) for d in str(i)), int(i % 4 == 0)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    learned = tx.learn_words(labelled, "text")
+    assert learned & set(tx.forms("grublok"))
+    assert tx.learn_words(labelled.orderBy(F.desc("text")), "text") == learned
+
+
+def test_most_specific_forms():
+    assert set(tx._most_specific([("grub", 10), ("grublo", 9), ("zorg", 5), ("zor", 5), ("zo", 9)])) == {"grub", "zorg", "zo"}
+
+
 def test_held_out_documents(spark, data_root):
     path = os.path.join(data_root, "sf0.1")
     labels = {r["doc_id"]: r["toxic"] for r in pq.read_table(f"{path}/labels.parquet").to_pylist()}
