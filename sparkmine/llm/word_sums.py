@@ -93,15 +93,6 @@ def word_blocks(docs: DataFrame, make_split: Callable[[], Callable[[str | None],
         run, "word binary, block bigint, docs binary, about binary")
 
 
-def with_word_values(blocks: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the columns that ``values`` has for each ``word``, null where it lacks the word.
-
-    The rows about a block's documents have no word. A key that no word equals, as it
-    holds a space and more, spreads them over the partitions of the join."""
-    key = F.coalesce("word", F.concat(F.lit(" #"), F.col("block").cast("string")).cast("binary"))
-    return blocks.withColumn("_word", key).join(values.withColumnRenamed("word", "_word"), "_word", "left")
-
-
 def by_word(blocks: DataFrame) -> DataFrame:
     """Bring the rows of a word together. The rows about a block's documents are spread."""
     parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -61,6 +62,20 @@ def test_pairs_of_rare_words_count(spark):
     assert seen.score > mixed.score + 1
 
 
+def test_saved_counts_take_less_room_than_the_texts(spark):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"w{int(i)}" for i in rng.integers(0, 5000, 400)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    assert lm.score_documents(docs, F.lit(True)).count() == 500
+    assert size() - before < sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (1, "", 1), (None, "a  A\tb", 1), (3, "x" * 100_000, 1), (4, "a b " * 30_000, 1)],
                                  "doc_id long, text string, score int")
