@@ -1,6 +1,8 @@
 import math
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +36,13 @@ def test_all_pairs_with_split_common_terms(spark, monkeypatch, heavy):
         want += [(d, n + 1, o, pytest.approx(-s, abs=2e-9)) for n, (s, o) in enumerate(sorted(near)[:4])]
     assert sorted(map(tuple, got.collect())) == sorted(want, key=lambda r: r[:2])
     assert similarity.similar_documents(got.where(F.lit(False)).toDF("file_name", "tf_idf", "term", "x"), 4).count() == 0
+
+
+def test_pairs_of_documents_with_common_terms_stay_in_their_task(spark):
+    docs, terms = 400, 20
+    weights = spark.range(docs * terms).selectExpr("concat('d', id div 20) file_name", "concat('t', id % 20) term", "1.0D + pmod(hash(id), 97) tf_idf")
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.glob("similar-*"))
+    assert similarity.similar_documents(weights, 5).count() == 5 * docs
+    written = [sum(pq.read_metadata(f).num_rows for f in folder.glob("*.parquet")) for run in set(root.glob("similar-*")) - before for folder in run.iterdir()]
+    assert 0 < max(written) < docs * docs // 4
