@@ -1,5 +1,7 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparkmine.operators import set_similarity
@@ -39,3 +41,13 @@ def test_lines_match_brute_force(spark, request, folder):
     rows = text.near_duplicate_lines(spark, data_dir).collect()
     assert len(rows) == len(want)
     assert {((r.file_name, r.byte_offset), (r.other_file_name, r.other_byte_offset)): r.similarity for r in rows} == want
+
+
+def test_few_unlike_sets_are_compared(spark):
+    rnd = random.Random(3)
+    sets = [(i, [f"w{w}" for w in rnd.sample(range(100), 10)]) for i in range(400)] + [(400, ["one"]), (401, ["w1"])]
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.glob("similar-sets-*"))
+    assert set_similarity.similar_sets(spark.createDataFrame(sets, "id long, words array<string>")).count() == 0
+    (run,) = set(root.glob("similar-sets-*")) - before
+    assert sum(pq.read_metadata(f).num_rows for f in (run / "pairs").glob("*.parquet")) < 400 * 400 // 200
