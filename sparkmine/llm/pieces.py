@@ -7,8 +7,8 @@ same segmentation; other seeds give others. Whatever the merges, the pieces deco
 original text.
 
 Pre-tokens are the stretches of text that no vocabulary piece crosses, so each can be
-segmented alone. Every occurrence draws its own skips. What is remembered is the result
-for a pre-token and the skips drawn, so only occurrences with equal skips share it.
+segmented alone. Every occurrence draws its own skips. Occurrences of a pre-token with equal
+skips are segmented once for a batch of texts; nothing is kept from one batch to the next.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ import heapq
 import math
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import batch_udf, id_lists, list_slices, read_bytes, read_table, tokenizer_file
+from sparkmine.llm.common import batch_udf, list_slices, read_bytes, read_table, tokenizer_file
 
 SPACE = "▁"  # how the vocabulary writes a space
 # A space mark in the text itself is not a space. It stands in as a lone surrogate,
@@ -39,7 +39,8 @@ COARSE_UNITS = " *[^ ]+| +"
 NO_RANK = np.iinfo(np.int32).max
 SHORT = 64  # characters up to which pre-tokens are merged side by side
 SIDE_BY_SIDE = 16_384
-MAX_REMEMBERED = 150_000
+MOST_CANDIDATES = 3  # for each character: a merge leaves at most two new ones
+NO_SKIP = 1 << 40
 
 
 class Vocabulary:
@@ -93,24 +94,21 @@ class Vocabulary:
 
     def segment_all(self, wanted: Iterable[tuple]) -> Iterator[tuple[tuple, tuple[bytes, int]]]:
         """The result of :meth:`segment` for each pre-token and its skips, given as
-        ``(unit, *skips)``. Short ones of equal length are merged side by side."""
-        by_length = defaultdict(list)
-        for key in wanted:
-            by_length[len(key[0])].append(key)
-        for length, alike in by_length.items():
-            for at in range(0, len(alike), SIDE_BY_SIDE):
-                part = alike[at:at + SIDE_BY_SIDE]
-                texts = "".join(_marked(key[0]) for key in part)
-                chars = np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(part), length)
-                pieces = self.char_ids[chars]
-                plain = (pieces >= 0).all(axis=1) if length <= SHORT else np.zeros(len(part), bool)
-                merged = iter(self._merge_rows(pieces[plain], [key[1:] for key, simple in zip(part, plain.tolist(), strict=True) if simple]))
-                for key, simple in zip(part, plain.tolist(), strict=True):
-                    yield key, next(merged) if simple else self.segment(key[0], key[1:])
-
-    def _merge_rows(self, pieces: np.ndarray, skips: list[tuple[int, ...]]) -> Iterator[tuple[bytes, int]]:
-        """The merges of many pre-tokens of one length, given as the ids of their characters.
-        Each round takes the best candidate from the agenda of every row."""
+        ``(unit, *skips)``."""
+        keys = list(wanted)
+        depth = max(map(len, keys), default=1) - 1
+        skips = np.full((len(keys), depth), NO_SKIP)
+        if depth:
+            for row, key in enumerate(keys):
+                skips[row, :len(key) - 1] = key[1:]
+        found = _Units(self, [key[0] for key in keys]).segment(np.arange(len(keys)), skips)
+        ids, starts, ends = found.ids.tobytes(), (4 * found.starts).tolist(), (4 * (found.starts + found.counts)).tolist()
+        return zip(keys, zip((ids[a:b] for a, b in zip(starts, ends, strict=True)), found.turns.tolist(), strict=True), strict=True)
+
+    def merge_rows(self, pieces: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The merges of many pre-tokens, given as the ids of their characters, with -1 after
+        the last: all their ids, how many each has, and how many candidates came up. Each
+        round takes the best candidate from the agenda of every row."""
         n, length = pieces.shape
         # One more column on each side stands for "no neighbour".
         held = np.full((n, length + 2), -1, np.int64)
@@ -118,9 +116,8 @@ class Vocabulary:
         after, before = (np.tile(np.arange(length + 2) + step, (n, 1)) for step in (1, -1))
         agenda = np.full((n, length + 2), NO_RANK, np.int32)
         agenda[:, 1:-1] = self._rank(held[:, 1:-1], held[:, 2:])
-        # A merge leaves at most two new candidates, so there are fewer than three per character.
-        skipped = np.zeros((n, 3 * length + 1), bool)
-        skipped[np.repeat(np.arange(n), list(map(len, skips))), np.fromiter(chain.from_iterable(skips), np.int64)] = True
+        skipped = np.zeros((n, MOST_CANDIDATES * length + 1), bool)
+        skipped[np.arange(n)[:, None], np.minimum(skips, MOST_CANDIDATES * length)] = True
         rows, turns, turn = np.arange(n), np.zeros(n, np.int64), 0
         while len(rows):
             left = agenda[rows].argmin(axis=1)
@@ -140,8 +137,7 @@ class Vocabulary:
             agenda[r, i] = self._rank(piece, held[r, following])
             agenda[r, previous] = self._rank(held[r, previous], piece)
         kept = held >= 0
-        ids, ends = held[kept].astype(np.int32).tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
-        return zip((ids[a:b] for a, b in pairwise([0, *ends])), turns.tolist(), strict=True)
+        return held[kept].astype(np.int32), kept.sum(axis=1), turns
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of the piece that two neighbours form, best score first."""
@@ -209,51 +205,93 @@ def _skips(state: np.ndarray, dropout: float) -> Iterator[int]:
         last, nth = int(numbers[-1]), nth + len(nth)
 
 
-class _Remembered(dict):
-    """Segmentations by pre-token and skips; forgotten when they grow beyond a fixed number."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def find(self, keys: list[tuple]) -> tuple[list[bytes], np.ndarray]:
-        """The ids and the number of candidates of each ``(unit, *skips)``."""
-        wanted = set(keys)
-        new = wanted - self.keys()
-        if len(self) + len(new) > MAX_REMEMBERED:
-            self.clear()
-            new = wanted
-        self.update(self.vocabulary.segment_all(new))
-        found = list(map(self.__getitem__, keys))
-        return [ids for ids, _ in found], np.fromiter((turns for _, turns in found), np.int64, len(found))
-
-
-def _segmented(units: list[str], states: np.ndarray, dropout: float, whole: _Remembered, skipped: _Remembered) -> list[bytes]:
-    """The ids of each pre-token, with skips drawn from its state.
+class _Segments(NamedTuple):
+    """Segmentations in one array of ids: where each starts, how many ids it has, and how
+    many candidates came up."""
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    turns: np.ndarray
+
+
+def _joined(parts: list[_Segments]) -> _Segments:
+    before = np.cumsum([0, *(len(p.ids) for p in parts)]).tolist()
+    moved = [p._replace(starts=p.starts + n) for p, n in zip(parts, before, strict=False)]
+    return _Segments(*map(np.concatenate, zip(*moved, strict=True)))
+
+
+class _Units:
+    """Different pre-tokens, to be segmented many at a time."""
+
+    def __init__(self, vocabulary: Vocabulary, units: list[str]):
+        self.vocabulary, self.units = vocabulary, units
+        self.lengths = np.fromiter(map(len, units), np.int64, len(units))
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        chars = np.frombuffer(_marked("".join(units)).encode("utf-32-le", "surrogatepass"), np.uint32)
+        self.pieces = np.append(vocabulary.char_ids[chars], np.full(SHORT, -1, np.int32))
+        self.plain = (self.lengths <= SHORT) & (np.minimum.reduceat(self.pieces, self.firsts) >= 0)
+
+    def segment(self, at: np.ndarray, skips: np.ndarray) -> _Segments:
+        """Segments the pre-tokens numbered ``at``, each with its row of ``skips``. Short ones
+        are merged side by side with others of about their length."""
+        starts, counts, turns = np.zeros((3, len(at)), np.int64)
+        found, used, plain = [np.empty(0, np.int32)], 0, self.plain[at]
+        short = np.flatnonzero(plain)
+        short = short[np.argsort(self.lengths[at[short]], kind="stable")]
+        for begin in range(0, len(short), SIDE_BY_SIDE):
+            rows = short[begin:begin + SIDE_BY_SIDE]
+            lengths = self.lengths[at[rows], None]
+            column = np.arange(lengths[-1, 0])
+            pieces = np.where(column < lengths, self.pieces[self.firsts[at[rows], None] + column], -1)
+            ids, counts[rows], turns[rows] = self.vocabulary.merge_rows(pieces, skips[rows])
+            starts[rows] = used + np.cumsum(counts[rows]) - counts[rows]
+            found.append(ids)
+            used += len(ids)
+        for row in np.flatnonzero(~plain).tolist():
+            ids, turns[row] = self.vocabulary.segment(self.units[at[row]], skips[row].tolist())
+            found.append(np.frombuffer(ids, np.int32))
+            starts[row], counts[row] = used, len(found[-1])
+            used += len(found[-1])
+        return _Segments(np.concatenate(found), starts, counts, turns)
+
+
+def _segmented(units: _Units, codes: np.ndarray, states: np.ndarray, dropout: float) -> tuple[_Segments, np.ndarray]:
+    """Segmentations, and which of them each occurrence has. Occurrences are given by the
+    numbers of their pre-tokens and the states that their skips are drawn from.
 
     First all are segmented without skips. Those with a skip among their candidates are
     segmented again with it, and so on until no further skip falls among the candidates.
+    Long pre-tokens draw all their skips at once.
     """
+    of = np.arange(len(units.units))
     if not dropout:
-        return whole.find(list(zip(units)))[0]
-    long = [i for i, unit in enumerate(units) if len(unit) > SHORT]
-    keys = list(zip(units))
-    for i in long:
-        keys[i] = ("",)
-    out, turns = whole.find(keys)
-    for i in long:
-        out[i] = whole.vocabulary.segment(units[i], _skips(states[i:i + 1], dropout))[0]
-    at, nth = np.arange(len(units)), np.zeros(1, np.int64)
-    skip = _taken_between(states, nth, dropout)
-    while len(again := np.flatnonzero(skip < turns)):
+        return units.segment(of, np.empty((len(of), 0), np.int64)), codes
+    of = np.flatnonzero(units.lengths <= SHORT)
+    number = np.zeros(len(units.units), np.int64)
+    number[of] = np.arange(len(of))
+    skips = np.empty((len(of), 0), np.int64)
+    parts, n_parts, chosen = [units.segment(of, skips)], len(of), number[codes]
+    long = np.flatnonzero(units.lengths[codes] > SHORT)
+    at = np.flatnonzero(units.lengths[codes] <= SHORT)
+    key, nth = chosen[at], np.zeros(1, np.int64)
+    skip = _taken_between(states[at], nth, dropout)
+    while len(again := np.flatnonzero(skip < parts[-1].turns[key])):
         at, skip = at[again], skip[again]
-        keys = [(*keys[i], s) for i, s in zip(again.tolist(), skip.tolist(), strict=True)]
-        found, turns = skipped.find(keys)
-        for i, ids in zip(at.tolist(), found, strict=True):
-            out[i] = ids
+        drawn, key = np.unique(key[again] * (MOST_CANDIDATES * SHORT) + skip, return_inverse=True)
+        earlier, last = np.divmod(drawn, MOST_CANDIDATES * SHORT)
+        of, skips = of[earlier], np.column_stack([skips[earlier], last])
+        parts.append(units.segment(of, skips))
+        chosen[at] = n_parts + key
+        n_parts += len(of)
         nth = nth + 1
         skip = skip + 1 + _taken_between(states[at], nth, dropout)
-    return out
+    for i in long.tolist():
+        ids, turns = units.vocabulary.segment(units.units[codes[i]], _skips(states[i:i + 1], dropout))
+        ids = np.frombuffer(ids, np.int32)
+        parts.append(_Segments(ids, np.zeros(1, np.int64), np.array([len(ids)]), np.array([turns])))
+        chosen[i] = n_parts
+        n_parts += 1
+    return _joined(parts), chosen
 
 
 class _Encoder:
@@ -261,16 +299,21 @@ class _Encoder:
 
     def __init__(self, model: bytes, dropout: float):
         self.vocabulary, self.dropout = Vocabulary(model), dropout
-        self.whole, self.skipped = _Remembered(self.vocabulary), _Remembered(self.vocabulary)
 
-    def encode(self, texts: list[str | None], starts: np.ndarray) -> list[bytes]:
-        """The ids of each text, as 32-bit integers."""
+    def encode(self, texts: list[str | None], starts: np.ndarray) -> pa.ListArray:
+        """The ids of each text."""
         units = [self.vocabulary.units.findall(" " + text) if text else [] for text in texts]
-        lengths = list(map(len, units))
-        places = np.concatenate([np.empty(0, np.uint64), *(np.arange(n, dtype=np.uint64) for n in lengths)])
-        states = _mixed(np.repeat(starts.view(np.uint64), lengths) + places)
-        ids = _segmented(list(chain.from_iterable(units)), states, self.dropout, self.whole, self.skipped)
-        return [b"".join(ids[a:b]) for a, b in pairwise(np.cumsum([0, *lengths]).tolist())]
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
+        places = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
+        states = _mixed(np.repeat(starts.view(np.uint64), lengths) + places.view(np.uint64))
+        different = pa.array(list(chain.from_iterable(units)), pa.large_string()).dictionary_encode()
+        del units
+        found, chosen = _segmented(_Units(self.vocabulary, different.dictionary.to_pylist()), different.indices.to_numpy(), states, self.dropout)
+        counts = found.counts[chosen]
+        until = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
+        ids = found.ids[np.repeat(found.starts[chosen] - until[:-1], counts) + np.arange(until[-1])]
+        return pa.ListArray.from_arrays(pa.array(until[ends], pa.int32()), pa.array(ids))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist()))[1:]
@@ -292,7 +335,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", key: str = "doc_id",
 
     def make():
         encoder = _Encoder(proto, dropout)
-        return lambda batch: id_lists(encoder.encode(batch.field("text").to_pylist(), batch.field("start").to_numpy()))
+        return lambda batch: encoder.encode(batch.field("text").to_pylist(), batch.field("start").to_numpy())
 
     return docs.withColumn(into, batch_udf(make, "array<int>")(_start(seed, key, text)))
 
@@ -318,7 +361,7 @@ def encode_checked(docs: DataFrame, model: str, key: str = "doc_id", text: str =
 
         def apply(batch: pa.Array) -> pa.Array:
             texts = batch.field("text").to_pylist()
-            ids = id_lists(encoder.encode(texts, batch.field("start").to_numpy()))
+            ids = encoder.encode(texts, batch.field("start").to_numpy())
             same = [encoder.decode(row) == (text or "").encode() for row, text in zip(list_slices(ids), texts, strict=True)]
             return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "lossless"])
 

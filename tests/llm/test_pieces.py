@@ -1,4 +1,7 @@
+import gc
 import os
+import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -85,3 +88,38 @@ def test_checked_encoding_is_the_same_and_keeps_odd_rows(spark, model):
     assert all(r.lossless for r in got)
     assert sorted(map(repr, ((r.doc_id, r.ids) for r in got))) == sorted(map(repr, ((r.doc_id, r.ids) for r in pieces.encode(docs, model).collect())))
     assert pieces.encode_checked(docs.where("false"), model).count() == 0
+
+
+def different_words(rng, n):
+    return " ".join("".join(word) for word in rng.choice(list("etaoinshrdlu"), (n, 9)))
+
+
+def test_encoder_keeps_nothing_of_the_texts(model):
+    encoder, rng = pieces._Encoder(pieces.read_bytes(model), 0.1), np.random.default_rng(7)
+    tracemalloc.start()
+    try:
+        encoder.encode([different_words(rng, 100)], np.zeros(1, np.int64))
+        gc.collect()
+        before = tracemalloc.get_traced_memory()[0]
+        for _ in range(3):
+            encoder.encode([different_words(rng, 5000)], np.zeros(1, np.int64))
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] - before < 500_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_are_encoded_together(model):
+    encoder, text = pieces._Encoder(pieces.read_bytes(model), 0.1), different_words(np.random.default_rng(8), 10_000)
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event == "call"
+
+    sys.setprofile(count)
+    try:
+        encoder.encode([text], np.zeros(1, np.int64))
+    finally:
+        sys.setprofile(None)
+    assert calls < 10_000  # fewer Python calls than words
