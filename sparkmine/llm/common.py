@@ -46,12 +46,15 @@ def batch_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str)
     """A column function over Arrow batches. ``make`` runs once per task, so what it
     builds (a tokenizer, a cache, a running total) serves all the task's batches; the
     function it returns maps one Arrow array to another of the same length. It gets one of
-    the :func:`slices` at a time."""
+    the :func:`slices` at a time. Python workers outlive their tasks, so memory that Arrow
+    keeps for later is given back after each task."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = make()
         for batch in batches:
             yield from map(apply, slices(batch))
+        batch = apply = None
+        pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returnType=returns)
