@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from sparkmine.operators import ordering as od
 from sparkmine.operators import sorted_parts as sp
 from sparkmine.plans import records
 
@@ -56,3 +57,24 @@ def test_boundaries_agree_with_a_full_sort(spark, sf001):
     firsts = sp.exact_boundaries(df, records.AMOUNT_ORDER, 10)
     whole = [r.record_id for r in df.orderBy(*[k.order() for k in records.AMOUNT_ORDER]).collect()]
     assert [r.record_id for r in firsts] == [whole[i * len(whole) // 10] for i in range(1, 10)]
+
+
+def test_large_rows_are_sorted_in_less_than_a_part(spark, tmp_path, monkeypatch):
+    sizes, sort = [], od.global_sort
+
+    def watched(*args):
+        out = sort(*args)
+        sizes.extend(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect())
+        return out
+
+    monkeypatch.setattr(od, "global_sort", watched)
+    df = spark.range(3000).select(F.sha1(F.col("id").cast("string")).alias("term"), F.array(F.struct("id", F.lit("x").alias("name")), F.lit(None)).alias("items"))
+    path = str(tmp_path / "large")
+    od.write_sorted_large_rows(df, path, [F.col("term").asc()], 2)
+    assert sum(sizes) == 3000 and max(sizes) < 1000
+    got = od.read_sorted(spark, path, "place").orderBy("place").collect()
+    assert [(r.term, r["items"]) for r in got] == [(r.term, r["items"]) for r in df.orderBy("term").collect()]
+    assert [r.position for r in got] == [r.place for r in got] == list(range(1, 3001))
+    assert len(files(path)) == 2
+    od.write_sorted_large_rows(df.where("id < 0"), path, [F.col("term").asc()], 2)
+    assert spark.read.parquet(path).columns == ["term", "items", "position"] and spark.read.parquet(path).count() == 0
