@@ -49,6 +49,15 @@ def test_term_lookup_filter_reaches_the_scan(spark, sf001, tmp_path):
     assert "PushedFilters" in p and "In(term" in p
 
 
+def test_term_lookup_sorts_more_ranges_than_it_writes_parts(spark, sf001, monkeypatch):
+    ranges, sort = [], od.global_sort
+    monkeypatch.setattr(od, "global_sort", lambda df, keys, n: ranges.append(n) or sort(df, keys, n))
+    monkeypatch.setattr(od, "_parts", lambda df, n: n or 30)
+    got = text.index_term_lookup(spark, sf001, ["saeth", "tumka"]).collect()
+    assert ranges == [32] and {r.term: r.doc_freq for r in got} == {
+        r.term: r.doc_freq for r in text.inverted_index_build(spark, sf001).where("term in ('saeth', 'tumka')").collect()}
+
+
 def test_common_terms_and_first_places_need_no_sort(spark, sf001):
     assert "SortAggregate" not in plan_of(text.keyword_dedup_per_file(spark, sf001))
     for query in (text.tf_idf_per_file, text.han_character_index):
