@@ -79,10 +79,11 @@ def in_fold(key: str, parts: int, remainder: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == remainder, F.lit(False))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back:
-    later steps start from the files, also after an executor is lost."""
+    later steps start from the files, also after an executor is lost. ``options`` are
+    those of the Parquet writer."""
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -12,13 +12,14 @@ half with another line get variants; all others cannot have a partner.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest, xxh3_128_digest, xxh64_intdigest
 
 from sparkmine.llm.common import batch_udf, read_table, saved
 
@@ -28,22 +29,26 @@ LAST_ID = (1 << 63) - 1
 
 REPLACED, WHOLE, SHORTENED = range(3)
 HASHES = ("h1", "h2", "k1", "k2", "k3", "k4")
+PLAIN = {"parquet.enable.dictionary": "false"}  # hashes hardly repeat, so looking for repeats only costs time
 
 
-def _hash64(data: bytes, seed: int) -> int:
-    import xxhash
+def _words(value: str | None) -> Iterator[tuple[int, list[bytes]]]:
+    """Number and words of the lines that are not blank."""
+    return ((no, words) for no, line in enumerate(value.encode().split(b"\n") if value else ()) if (words := line.split()))
 
-    value = xxhash.xxh64_intdigest(data, seed)
-    return value - (1 << 64) if value >> 63 else value
 
-
-def _halves(words: list[bytes]) -> tuple[int, ...]:
+def _halves(words: list[bytes], joined: bytes) -> bytes:
     """Hashes of the line's halves, as a line of its length and as one with a word more
     than its partner."""
-    n = len(words)
-    m = n - 1
-    parts = (n, words[:n // 2]), (-n, words[n // 2:]), (m, words[:m // 2]), (-m, words[m // 2 + 1:])
-    return tuple(_hash64(b" ".join(p), 7 + 2 * k if k > 0 else 8 - 2 * k) for k, p in parts)
+    n, half = len(words), len(words) // 2
+    head = b" ".join(words[:half])
+    tail = joined[len(head) + 1:]
+    if n % 2:
+        longer = head, tail[len(words[half]) + 1:]
+    else:
+        longer = head[:-len(words[half - 1]) - 1], tail
+    return (xxh3_64_digest(head, 2 * n) + xxh3_64_digest(tail, 2 * n + 1)
+            + xxh3_64_digest(longer[0], 2 * n - 2) + xxh3_64_digest(longer[1], 2 * n - 1))
 
 
 def line_hashes(text: Column) -> Column:
@@ -51,18 +56,19 @@ def line_hashes(text: Column) -> Column:
     which are null where it has too few words for near repeats."""
 
     def make():
+        none = bytes(32)
+
         def apply(batch: pa.Array) -> pa.Array:
-            rows, ends = [], [0]
+            numbers, short, hashes, ends = [], [], [], [0]
             for value in batch.to_pylist():
-                for no, line in enumerate(value.encode().split(b"\n") if value else ()):
-                    words = line.split()
-                    if words:
-                        joined = b" ".join(words)
-                        halves = _halves(words) if len(words) >= MIN_WORDS else (None,) * 4
-                        rows.append((no, _hash64(joined, 1), _hash64(joined, 2), *halves))
-                ends.append(len(rows))
-            numbers, *hashes = list(zip(*rows, strict=True)) or [[]] * 7
-            fields = [pa.array(numbers, pa.int32()), *(pa.array(h, pa.int64()) for h in hashes)]
+                for no, words in _words(value):
+                    joined = b" ".join(words)
+                    numbers.append(no)
+                    short.append(len(words) < MIN_WORDS)
+                    hashes += xxh3_128_digest(joined), none if short[-1] else _halves(words, joined)
+                ends.append(len(numbers))
+            table, mask = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 6), np.array(short, bool)
+            fields = [pa.array(numbers, pa.int32()), *(pa.array(table[:, i].copy(), mask=mask if i > 1 else None) for i in range(6))]
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["no", *HASHES]))
 
         return apply
@@ -95,26 +101,39 @@ def _passes(test: Callable[[np.ndarray], np.ndarray], hashes: Column) -> Column:
     return batch_udf(lambda: lambda batch: pa.array(test(batch.to_numpy(zero_copy_only=False))), "boolean")(hashes)
 
 
+def _ends_of_kept(keep: np.ndarray, ends: Sequence[int]) -> np.ndarray:
+    """Where the lists that end at ``ends`` end once only the values to keep are left."""
+    return np.concatenate([[0], np.cumsum(keep)])[ends].astype(np.int32)
+
+
 def _lines_in(test: Callable[[np.ndarray], np.ndarray], text: Column) -> Column:
     """Number, hashes and words of the lines whose first hash passes."""
 
     def make():
-        def chosen(value):
-            lines = [(no, b" ".join(words)) for no, line in enumerate(value.encode().split(b"\n") if value else ())
-                     if len(words := line.split()) >= MIN_WORDS]
-            hashes = [_hash64(line, 1) for _, line in lines]
-            keep = test(np.array(hashes, np.int64))
-            return [(no, h, _hash64(line, 2), line.decode()) for (no, line), h, k in zip(lines, hashes, keep, strict=True) if k]
+        def apply(batch: pa.Array) -> pa.Array:
+            numbers, lines, ends = [], [], [0]
+            for value in batch.to_pylist():
+                for no, words in _words(value):
+                    if len(words) >= MIN_WORDS:
+                        numbers.append(no)
+                        lines.append(b" ".join(words))
+                ends.append(len(lines))
+            hashes = np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64).reshape(-1, 2)
+            keep = test(hashes[:, 0].copy())
+            chosen = np.flatnonzero(keep)
+            fields = [pa.array(np.array(numbers, np.int32)[chosen]), *(pa.array(hashes[chosen, i]) for i in (0, 1)),
+                      pa.array([lines[i].decode() for i in chosen], pa.string())]
+            return pa.ListArray.from_arrays(pa.array(_ends_of_kept(keep, ends)), pa.StructArray.from_arrays(fields, ["no", "h1", "h2", "line"]))
 
-        kind = pa.list_(pa.struct([("no", pa.int32()), ("h1", pa.int64()), ("h2", pa.int64()), ("line", pa.string())]))
-        return lambda batch: pa.array([[dict(zip(("no", "h1", "h2", "line"), r, strict=True)) for r in chosen(v)] for v in batch.to_pylist()], kind)
+        return apply
 
     return batch_udf(make, "array<struct<no: int, h1: bigint, h2: bigint, line: string>>")(text)
 
 
-def variants(line: Column) -> Column:
+def variants(line: Column, test: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
     """Hashed variants of a line with one word left out, and the line itself, each as
-    ``key, role``. A sum of word hashes times powers of an odd number gives them all at once."""
+    ``key, role``; with ``test``, only those whose key passes. A sum of word hashes times
+    powers of an odd number gives them all at once."""
     factor = 0x9E3779B97F4A7C15
     inverse = pow(factor, -1, 1 << 64)
 
@@ -123,7 +142,7 @@ def variants(line: Column) -> Column:
             words = text.encode().split(b" ")
             n = len(words)
             powers = np.cumprod(np.array([1] + [factor] * (n - 1), np.uint64))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array([_hash64(w, 3) for w in words], np.int64).view(np.uint64) * powers)])
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array([xxh64_intdigest(w, 3) for w in words], np.uint64) * powers)])
             shortened = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(inverse)
             replaced = (shortened ^ (shortened >> np.uint64(29))) * np.uint64(factor) + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(inverse)
             keys = np.concatenate([replaced, sums[-1:], np.unique(shortened)])
@@ -133,6 +152,9 @@ def variants(line: Column) -> Column:
             found = [of(text) for text in batch.to_pylist()]
             ends = np.cumsum([0, *(len(k) for k, _ in found)])
             keys, roles = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.int8))
+            if test is not None:
+                keep = test(keys)
+                keys, roles, ends = keys[keep], roles[keep], _ends_of_kept(keep, ends)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(keys), pa.array(roles)], ["key", "role"]))
 
         return apply
@@ -152,10 +174,14 @@ def one_edit_apart(a: str, b: str) -> bool:
 def near_pairs(lines: DataFrame) -> DataFrame:
     """``h1, h2, e1, e2``: lines with the earliest ones that share a variant with them and are
     one edit away, from a table of different lines: ``h1, h2, place, line``."""
-    keyed = lines.select("place", F.explode(variants(F.col("line"))).alias("v")).select("place", "v.key", "v.role")
-    earliest = keyed.groupBy("key").agg(F.min(F.when(F.col("role") != SHORTENED, F.col("place"))).alias("whole"),
-                                        F.min(F.when(F.col("role") == SHORTENED, F.col("place"))).alias("shortened"))
-    pairs = (keyed.join(earliest, "key")
+    def keyed(test: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        return lines.select("place", F.explode(variants(F.col("line"), test)).alias("v")).select("place", "v.key", "v.role")
+
+    # Most variants belong to one line only. They are left out before the join.
+    earliest = saved(keyed().groupBy("key").agg(F.min(F.when(F.col("role") != SHORTENED, F.col("place"))).alias("whole"),
+                                                F.min(F.when(F.col("role") == SHORTENED, F.col("place"))).alias("shortened"),
+                                                F.max("place").alias("last")).where("least(whole, shortened) < last").drop("last"), "shared-variants")
+    pairs = (keyed(hash_filter(earliest.select("key"))).join(earliest, "key")
              .select("place", F.when(F.col("role") == WHOLE, F.col("shortened")).otherwise(F.col("whole")).alias("earlier"))
              .where("earlier < place").distinct())
     check = batch_udf(lambda: lambda batch: pa.array([one_edit_apart(r["a"], r["b"]) for r in batch.to_pylist()], pa.bool_()), "boolean")
@@ -183,6 +209,18 @@ def near_kept(lines: DataFrame) -> DataFrame:
         rest = saved(lines.join(undecided, line), "undecided-texts")
 
 
+def line_places(lines: DataFrame) -> Column:
+    """A number that orders lines by ``doc``, then ``no``. It is a long if the ids in
+    ``lines`` leave room for the line numbers, else a decimal."""
+    doc, no = F.col("doc"), F.col("no")
+    known = F.when(doc != LAST_ID, doc)
+    low, high, last = lines.agg(F.min(known), F.max(known), F.max(no)).first()
+    low, high, bits = low or 0, high or 0, (last or 0).bit_length()
+    if high + 1 - low < 1 << (63 - bits):
+        return F.shiftleft(F.when(doc == LAST_ID, F.lit(high + 1 - low).cast("bigint")).otherwise(doc - F.lit(low).cast("bigint")), bits) + no
+    return (doc.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + no).cast("decimal(38,0)")
+
+
 def _without(text: Column, removed: Column) -> Column:
     """The text without the lines of the removed numbers."""
 
@@ -209,11 +247,12 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", remove
     """
     base = docs.drop(removed)
     doc, mark = F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID)), F.xxhash64(F.col(text))
-    place = (F.col("doc").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("no")).cast("decimal(38,0)")
     lines = saved(base.select(doc.alias("doc"), mark.alias("mark"), F.explode(line_hashes(F.col(text))).alias("l"))
-                  .select("doc", "mark", "l.*").withColumn("place", place), "line-hashes")
+                  .select("doc", "mark", "l.*"), "line-hashes", **PLAIN)
+    place = line_places(lines)
+    lines = lines.withColumn("place", place)
     first = saved(lines.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n"),
-                                                *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")]), "different-lines")
+                                                *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")]), "different-lines", **PLAIN)
 
     long = first.where("k1 is not null")
     halves = long.select(F.explode(F.array_distinct(F.array("k1", "k2", "k3", "k4"))).alias("half"))

@@ -93,3 +93,22 @@ def test_a_chain_of_changes_keeps_its_texts(spark):
     lines = [" ".join([*"vwxyz"[:n], *"abcde"[n:]]) for n in range(6)]  # made-up lines; the last shares no word with the first
     got = ld.dedup_lines(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")).collect()
     assert [r.doc_id for r in sorted(got) if r.text] == [0, 2, 4]
+
+
+@pytest.mark.parametrize("ids,kind", [([-5, 0, 7, None], "bigint"), ([-(1 << 63), 0, (1 << 62), None], "decimal(38,0)")])
+def test_places_are_small_numbers_if_the_ids_allow_it(spark, ids, kind):
+    rows = [(ld.LAST_ID if i is None else i, no) for i in ids for no in (0, 3, 1000)]
+    lines = spark.createDataFrame(rows, "doc long, no int")
+    placed = lines.withColumn("place", ld.line_places(lines))
+    assert dict(placed.dtypes)["place"] == kind
+    assert [(r.doc, r.no) for r in placed.orderBy("place").collect()] == rows
+    assert placed.select("place").distinct().count() == len(rows)
+
+
+def test_variants_of_one_line_only_are_left_out(spark, monkeypatch):
+    passed, make = [], ld.hash_filter
+    monkeypatch.setattr(ld, "hash_filter", lambda keys: passed.append(keys.count()) or make(keys))
+    lines = ["one two three four five six", "one two three four five 6", "seven eight nine ten eleven twelve"]
+    df = spark.createDataFrame([("a", i, i, line) for i, line in enumerate(lines)], "h1 string, h2 long, place long, line string")
+    assert [(r.h2, r.e2) for r in ld.near_pairs(df).collect()] == [(1, 0)]
+    assert passed and passed[0] <= 2
