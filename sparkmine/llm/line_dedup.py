@@ -12,7 +12,7 @@ half with another line get variants; all others cannot have a partner.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -29,26 +29,49 @@ LAST_ID = (1 << 63) - 1
 
 REPLACED, WHOLE, SHORTENED = range(3)
 HASHES = ("h1", "h2", "k1", "k2", "k3", "k4")
+SPACES = bytes.maketrans(b"\t\v\f\r", b"    ")  # with the space and the newline, all that parts words
 PLAIN = {"parquet.enable.dictionary": "false"}  # hashes hardly repeat, so looking for repeats only costs time
 
 
-def _words(value: str | None) -> Iterator[tuple[int, list[bytes]]]:
-    """Number and words of the lines that are not blank."""
-    return ((no, words) for no, line in enumerate(value.encode().split(b"\n") if value else ()) if (words := line.split()))
-
-
-def _halves(words: list[bytes], joined: bytes) -> bytes:
-    """Hashes of the line's halves, as a line of its length and as one with a word more
-    than its partner."""
-    n, half = len(words), len(words) // 2
-    head = b" ".join(words[:half])
-    tail = joined[len(head) + 1:]
-    if n % 2:
-        longer = head, tail[len(words[half]) + 1:]
-    else:
-        longer = head[:-len(words[half - 1]) - 1], tail
-    return (xxh3_64_digest(head, 2 * n) + xxh3_64_digest(tail, 2 * n + 1)
-            + xxh3_64_digest(longer[0], 2 * n - 2) + xxh3_64_digest(longer[1], 2 * n - 1))
+def _lines(texts: pa.Array) -> tuple[list[int], list[bytes], list[int]]:
+    """The lines that are not blank, with one space between words: their numbers, the lines,
+    and where those of each text end."""
+    numbers, lines, ends = [], [], [0]
+    for value in texts.to_pylist():
+        text = (value or "").encode().translate(SPACES)
+        while b"  " in text:
+            text = text.replace(b"  ", b" ")
+        for no, line in enumerate(text.replace(b" \n", b"\n").replace(b"\n ", b"\n").strip(b" ").split(b"\n")):
+            if line:
+                numbers.append(no)
+                lines.append(line)
+        ends.append(len(lines))
+    return numbers, lines, ends
+
+
+def _halves(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are too short for near repeats, and for each other line four hashes: of its
+    halves as a line of its length, and as one with a word more than its partner."""
+    data = np.frombuffer(b"\n".join(lines), np.uint8)
+    gaps = np.flatnonzero((data == 32) | (data == 10))
+    line_gaps = np.concatenate([[-1], np.flatnonzero(data[gaps] == 10), [len(gaps)]])
+    n = np.diff(line_gaps)[:len(lines)]
+    long = np.flatnonzero(n >= MIN_WORDS)
+    starts = np.cumsum([0, *(len(line) + 1 for line in lines)])[long]
+    n, before = n[long], line_gaps[long]
+    half, less, more = (gaps[before + words] - starts for words in (n // 2, (n - 1) // 2, (n - 1) // 2 + 1))
+    hashes = []
+    for i, k, a, b, c in zip(*(x.tolist() for x in (long, 2 * n, half, less, more)), strict=True):
+        line = lines[i]
+        hashes += (xxh3_64_digest(line[:a], k), xxh3_64_digest(line[a + 1:], k + 1),
+                   xxh3_64_digest(line[:b], k - 2), xxh3_64_digest(line[c + 1:], k - 1))
+    short, table = np.ones(len(lines), bool), np.zeros((len(lines), 4), np.int64)
+    short[long], table[long] = False, np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 4)
+    return short, table
+
+
+def _line_hashes(lines: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64).reshape(-1, 2)
 
 
 def line_hashes(text: Column) -> Column:
@@ -56,19 +79,10 @@ def line_hashes(text: Column) -> Column:
     which are null where it has too few words for near repeats."""
 
     def make():
-        none = bytes(32)
-
         def apply(batch: pa.Array) -> pa.Array:
-            numbers, short, hashes, ends = [], [], [], [0]
-            for value in batch.to_pylist():
-                for no, words in _words(value):
-                    joined = b" ".join(words)
-                    numbers.append(no)
-                    short.append(len(words) < MIN_WORDS)
-                    hashes += xxh3_128_digest(joined), none if short[-1] else _halves(words, joined)
-                ends.append(len(numbers))
-            table, mask = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 6), np.array(short, bool)
-            fields = [pa.array(numbers, pa.int32()), *(pa.array(table[:, i].copy(), mask=mask if i > 1 else None) for i in range(6))]
+            numbers, lines, ends = _lines(batch)
+            short, halves = _halves(lines)
+            fields = [pa.array(numbers, pa.int32()), *(pa.array(h.copy()) for h in _line_hashes(lines).T), *(pa.array(h.copy(), mask=short) for h in halves.T)]
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["no", *HASHES]))
 
         return apply
@@ -111,15 +125,11 @@ def _lines_in(test: Callable[[np.ndarray], np.ndarray], text: Column) -> Column:
 
     def make():
         def apply(batch: pa.Array) -> pa.Array:
-            numbers, lines, ends = [], [], [0]
-            for value in batch.to_pylist():
-                for no, words in _words(value):
-                    if len(words) >= MIN_WORDS:
-                        numbers.append(no)
-                        lines.append(b" ".join(words))
-                ends.append(len(lines))
-            hashes = np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64).reshape(-1, 2)
+            numbers, lines, ends = _lines(batch)
+            hashes = _line_hashes(lines)
             keep = test(hashes[:, 0].copy())
+            for i in np.flatnonzero(keep):
+                keep[i] = lines[i].count(b" ") >= MIN_WORDS - 1
             chosen = np.flatnonzero(keep)
             fields = [pa.array(np.array(numbers, np.int32)[chosen]), *(pa.array(hashes[chosen, i]) for i in (0, 1)),
                       pa.array([lines[i].decode() for i in chosen], pa.string())]
